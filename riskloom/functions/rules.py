@@ -79,3 +79,16 @@ def probability_tier(probability: Column) -> Column:
 def successful_prediction() -> Column:
     """A logged request that returned a score."""
     return (F.col("status_code") == 200) & F.col("fraud_probability").isNotNull()
+
+
+def half_up_mean_cents(sum_col: str, count_col: str) -> Column:
+    """Mean of positive cent amounts, rounded half up to cents, in exact integer arithmetic.
+
+    ``sum_col`` holds a decimal sum with 2 places and ``count_col`` its row
+    count. ``(2 * cents + n) div (2 * n)`` is an integral division, so no
+    intermediate decimal scale can round the quotient before the final
+    rounding, however many rows a group has.
+    """
+    cents = f"CAST({sum_col} * 100 AS DECIMAL(38,0))"
+    return F.expr(f"CAST(({cents} * 2 + {count_col}) div ({count_col} * 2) AS DECIMAL(20,0)) / 100"
+                  ).cast("decimal(18,2)")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.functions.rules import half_up_mean_cents
 from riskloom.functions.time import ts_lit, utc_hour
 from riskloom.operators.velocity import VELOCITY_COLUMNS, user_velocity
 
@@ -40,11 +41,17 @@ def changed_since(velocity: DataFrame, previous_mart: DataFrame) -> DataFrame:
 def upsert_rows(target: DataFrame, delta: DataFrame, key: Sequence[str] | str) -> DataFrame:
     """Rows of ``delta`` plus rows of ``target`` whose key is not in ``delta``.
 
-    Applying the same delta twice gives the same result as once.
+    Keys compare NULL-safely, so a NULL key part matches itself. Applying the
+    same delta twice gives the same result as once.
     """
     key = [key] if isinstance(key, str) else list(key)
     delta = delta.select(*target.columns) if set(delta.columns) == set(target.columns) else delta
-    kept = target.join(delta.select(*key).distinct(), key, "left_anti")
+    keys = delta.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
+    cond = None
+    for k in key:
+        c = target[k].eqNullSafe(keys[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    kept = target.join(keys, cond, "left_anti")
     return kept.unionByName(delta)
 
 
@@ -84,13 +91,14 @@ def hourly_metrics(enriched: DataFrame, fraud_ids: DataFrame | None = None) -> D
             .agg(
                 F.count(F.lit(1)).alias("tx_count"),
                 F.sum("amount").cast("decimal(38,2)").alias("total_amount"),
-                F.round(F.avg("amount"), 2).cast("decimal(18,2)").alias("avg_amount"),
+                F.sum("amount").alias("_amount_sum"),
                 F.count_distinct("user_id").alias("unique_users"),
                 F.count_distinct("merchant_id").alias("unique_merchants"),
                 F.count_if(F.col("is_international")).alias("intl_count"),
                 F.count_if(F.col("amount_risk_tier") == "high").alias("high_risk_count"),
                 F.count(F.col("_fraud")).alias("_frauds"),
             )
+            .withColumn("avg_amount", half_up_mean_cents("_amount_sum", "tx_count"))
             .withColumn("fraud_rate", (F.col("_frauds") / F.col("tx_count")).cast("double"))
             .select(*HOURLY_COLUMNS))
 

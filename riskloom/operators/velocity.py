@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.rules import HIGH_AMOUNT
-from riskloom.functions.time import SECONDS_PER_DAY, as_date, ts_lit
+from riskloom.functions.rules import HIGH_AMOUNT, half_up_mean_cents
+from riskloom.functions.time import SECONDS_PER_DAY, as_date
 from riskloom.operators.staging import recent_transactions
 
 VELOCITY_COLUMNS = [
@@ -21,14 +21,15 @@ VELOCITY_COLUMNS = [
 def velocity_aggregates() -> list[Column]:
     """The velocity aggregates, shared by the 30-day mart and the daily backfill.
 
-    Averages are exact decimals rounded half up to cents; the standard
+    The average is finished by ``with_velocity_average`` from the exact sum,
+    rounded half up to cents; the standard
     deviation is the sample one (NULL for one row). Distinct counts are exact:
     Catalyst expands them into a shuffle on (user, value), which spreads even a
     very active user over many tasks before the per-user merge.
     """
     return [
         F.count(F.lit(1)).alias("tx_count_30d"),
-        F.round(F.avg("amount"), 2).cast("decimal(18,2)").alias("avg_amount_30d"),
+        F.sum("amount").alias("_amount_sum"),
         F.stddev_samp(F.col("amount").cast("double")).alias("stddev_amount_30d"),
         F.max("amount").cast("decimal(18,2)").alias("max_amount_30d"),
         F.count_distinct("device_id").alias("unique_devices_30d"),
@@ -39,10 +40,15 @@ def velocity_aggregates() -> list[Column]:
     ]
 
 
+def with_velocity_average(aggregated: DataFrame) -> DataFrame:
+    """Turn the exact amount sum into the half-up average in cents."""
+    return aggregated.withColumn("avg_amount_30d", half_up_mean_cents("_amount_sum", "tx_count_30d"))
+
+
 def user_velocity(enriched: DataFrame, as_of, days: int = 30) -> DataFrame:
     """One row per user with payments in [as_of - days, as_of]."""
     window = recent_transactions(enriched, as_of, days).filter(F.col("user_id").isNotNull())
-    return window.groupBy("user_id").agg(*velocity_aggregates()).select(*VELOCITY_COLUMNS)
+    return with_velocity_average(window.groupBy("user_id").agg(*velocity_aggregates())).select(*VELOCITY_COLUMNS)
 
 
 def daily_velocity_backfill(enriched: DataFrame, first_date, last_date,
@@ -69,7 +75,7 @@ def daily_velocity_backfill(enriched: DataFrame, first_date, last_date,
               .filter(F.col("_lo") <= F.col("_hi"))
               .withColumn("_day", F.explode(F.sequence("_lo", "_hi")))
               .withColumn("as_of_date", F.date_from_unix_date("_day")))
-    return (routed.groupBy("as_of_date", "user_id").agg(*velocity_aggregates())
+    return (with_velocity_average(routed.groupBy("as_of_date", "user_id").agg(*velocity_aggregates()))
             .select("as_of_date", *VELOCITY_COLUMNS))
 
 
@@ -109,7 +115,3 @@ def rolling_user_amounts(enriched: DataFrame, days: int = 1) -> DataFrame:
     return out.select("transaction_id", "user_id", "event_at", "amount",
                       F.col("tx_count_1d").cast("long"),
                       F.col("amount_sum_1d").cast("decimal(28,2)"))
-
-
-def as_of_literal(as_of) -> Column:
-    return ts_lit(as_of)
