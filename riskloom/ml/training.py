@@ -87,15 +87,14 @@ def class_weights(split: DataFrame) -> DataFrame:
 def fit_forest(train: DataFrame, params: ForestParams | None = None) -> PipelineModel:
     """Fit the weighted random forest on ``features`` (array) and ``label``.
 
-    Raises when the rows hold a single class, since the probabilities would
-    then carry no signal.
+    The label column is declared binary through ML attribute metadata, so the
+    model always yields a two-class probability, also when a sample happens
+    to hold a single class (its AUC is then undefined and it is not promoted).
     """
     params = params or ForestParams()
-    classes = train.select("label").distinct().count()
-    if classes < 2:
-        raise ValueError(f"training rows hold {classes} class(es); two are needed")
-    data = train.withColumn("features_vec", array_to_vector("features")).withColumn(
-        "label_d", F.col("label").cast("double"))
+    binary = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label_d"}}
+    data = (train.withColumn("features_vec", array_to_vector("features"))
+            .withColumn("label_d", F.col("label").cast("double").alias("label_d", metadata=binary)))
     forest = RandomForestClassifier(
         featuresCol="features_vec", labelCol="label_d", weightCol="weight",
         numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed,
