@@ -35,6 +35,9 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        # The committed version as last seen by this writer; a table has a
+        # single writer, so it only changes through ``replace``.
+        self._version: int | None = None
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -43,10 +46,13 @@ class StoredTable:
             return None
 
     def current_version(self) -> int | None:
+        if self._version is not None:
+            return self._version
         manifest = self._manifest()
         if manifest is None:
             return None
-        return manifest.agg(F.max("version").alias("v")).first()["v"]
+        self._version = manifest.agg(F.max("version").alias("v")).first()["v"]
+        return self._version
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -67,6 +73,7 @@ class StoredTable:
         now = dt.datetime.now(dt.timezone.utc)
         (self.spark.createDataFrame([(version, now, mode)], MANIFEST_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.path}/_manifest"))
+        self._version = version
         if self.schema is None:
             self.schema = rows.schema
         return self.spark.read.parquet(f"{self.path}/version={version}")
