@@ -60,5 +60,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the stored documents."""
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), "corpus-" + name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, root), "corpus-" + name.replace(" ", "-"), narrow=False)
     return docs

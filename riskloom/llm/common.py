@@ -16,14 +16,23 @@ from riskloom.session import run_dir
 BLANK = r"\x20\x09-\x0D"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def in_few_files(df: DataFrame) -> DataFrame:
+    """``df`` in partitions of the advised size, for narrow results of wide inputs.
+
+    Otherwise each input split, read for its texts, leaves a tiny file.
+    """
+    return df.hint("rebalance")
+
+
+def stored(df: DataFrame, purpose: str, narrow: bool = True) -> DataFrame:
     """``df`` written once below the cluster's shared folder and read back.
 
     Later steps then start from files that every executor can reach, so a lost
-    executor costs only its running tasks.
+    executor costs only its running tasks. Say ``narrow=False`` for whole texts,
+    which should not be shuffled just to merge files.
     """
     path = run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    (in_few_files(df) if narrow else df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

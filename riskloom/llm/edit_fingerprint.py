@@ -15,7 +15,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.common import whole_text
@@ -116,13 +116,19 @@ def _in_order(docs: DataFrame, ranges: int) -> DataFrame:
     The last range ends with the first document of all.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-    shares = [i / ranges for i in range(1, ranges)]
-    ids = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", shares, 10 * ranges) if shares else F.lit(None)).first()
-    bounds = sorted(set(ids[1] or []) - {ids[0]})
-    limits = F.array(*[F.lit(b).cast("long") for b in bounds]).cast("array<bigint>")
-    own = F.when(F.isnull("doc_id"), F.pmod(F.xxhash64("text"), F.lit(len(bounds) + 1))).otherwise(
-        F.size(F.filter(limits, lambda b: b <= F.col("doc_id"))))
-    before = F.when(F.col("doc_id") == ids[0], len(bounds)).when(F.array_contains(limits, F.col("doc_id")), own - 1)
+    shares = [i / ranges for i in range(1, ranges + 1)]
+    rough = docs.agg(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0] or []
+
+    def place(limits: list[int]) -> Column:
+        known = F.array(*[F.lit(b).cast("long") for b in limits]).cast("array<bigint>")
+        return F.size(F.filter(known, lambda b: b <= F.col("doc_id")))
+
+    # Approximate limits may be rounded; the first id found in each range is exact.
+    firsts = sorted(r[0] for r in docs.dropna(subset="doc_id").groupBy(place(rough)).agg(F.min("doc_id").alias("first"))
+                    .select("first").collect())
+    last = max(len(firsts) - 1, 0)
+    own = F.when(F.isnull("doc_id"), F.pmod(F.xxhash64("text"), F.lit(last + 1))).otherwise(place(firsts) - 1)
+    before = F.when(F.col("doc_id").isin(firsts), F.pmod(own - 1, F.lit(last + 1)))
     places = F.array_compact(F.array(F.struct(own.cast("int").alias("range"), F.lit(False).alias("extra")),
                                      F.when(before.isNotNull(), F.struct(before.cast("int").alias("range"),
                                                                          F.lit(True).alias("extra")))))

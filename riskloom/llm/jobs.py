@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import (
     edit_fingerprint, exact_dedup, html_text, mixing, packing, pii, secrets, simhash, toxicity, url_rules,
 )
+from riskloom.llm.common import in_few_files
 from riskloom.sources.tables import read_table
 
 SITE_RULES = (
@@ -29,8 +30,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document: counts, a digest of the openly written ones and all spans."""
     found = secrets.find_secrets(read_table(spark, root, "documents"))
-    return found.select("doc_id", *[F.regexp_count("open_spans", F.lit(f"{k}:")).cast("long").alias(f"n_{k}") for k in secrets.KINDS],
-                        F.sha2("open_spans", 256).alias("base_sha256"), "spans")
+    counts = [F.regexp_count("open_spans", F.lit(f"{k}:")).cast("long").alias(f"n_{k}") for k in secrets.KINDS]
+    return in_few_files(found.select("doc_id", *counts, F.sha2("open_spans", 256).alias("base_sha256"), "spans"))
 
 
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +58,7 @@ def length_buckets(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page may be used, by site rules or else by words in its host name."""
     unwanted = [url_rules.host_word_rule(w) for w in url_rules.UNWANTED_HOST_WORDS]
-    return url_rules.judge_urls(read_table(spark, root, "pages"), SITE_RULES, unwanted)
+    return in_few_files(url_rules.judge_urls(read_table(spark, root, "pages"), SITE_RULES, unwanted))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +80,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score and verdict for every document."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, training_labels(spark, root)))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    verdict = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return in_few_files(scored.select("doc_id", held_out().alias("held_out"), "score", verdict))
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:

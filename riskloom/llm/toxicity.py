@@ -21,31 +21,33 @@ from riskloom.llm.common import with_computed
 
 WIDTH = 1 << 20  # hashed features; slot 0 is the bias
 WORD = re.compile(r"[^\W_]+")
+STEM = 4  # letters that inflected forms of a word share
 
 
 class _WordHashes(dict):
-    """Hashes of the words seen so far."""
+    """Hashes of each word seen so far (upper half) and of its stem."""
 
     def __missing__(self, word: str) -> int:
-        value = self[word] = crc32(word.encode())
+        value = self[word] = crc32(word.encode()) << 32 | crc32(b"stem " + word[:STEM].encode())
         return value
 
 
 def features(text: str | None, hashes: _WordHashes) -> np.ndarray:
-    """Slots of the words, neighbouring pairs and pairs with one word between, with repeats."""
+    """Slots of words, stems, neighbouring pairs and pairs with one word between, with repeats."""
     words = WORD.findall((text or "").lower())
     if len(hashes) > 1_000_000:
         hashes.clear()
-    one = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+    both = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+    one, stem = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     with np.errstate(over="ignore"):
         pair = (one[:-1] * np.uint64(0x9E3779B1) + one[1:]) * np.uint64(0x85EBCA77)
         skip = (one[:-2] * np.uint64(0xC2B2AE3D) + one[2:]) * np.uint64(0x27D4EB2F)
-    mixed = np.concatenate((one, pair >> np.uint64(20), skip >> np.uint64(21)))
+    mixed = np.concatenate((one, stem, pair >> np.uint64(20), skip >> np.uint64(21)))
     return (mixed % np.uint64(WIDTH - 1) + np.uint64(1)).astype(np.int32)
 
 
-def train_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 4, alpha: float = 0.2,
-               beta: float = 1.0, l1: float = 1.0, l2: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+def train_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 4, alpha: float = 1.0,
+               beta: float = 1.0, l1: float = 3.0, l2: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Slots and values of the weights that are not zero."""
     z, n = np.zeros(WIDTH), np.zeros(WIDTH)
 
