@@ -6,24 +6,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Bare non-finite tokens in value position (after ':' '[' or ','), which the
-# JSON parser of the stream accepts as numbers but a strict check rejects.
-_NON_FINITE_TOKEN = r"(?<=[:\[,]\s{0,16})-?(NaN|Infinity)(?=\s*[,}\]])"
+# A bare NaN where a value belongs. Producers write it for missing amounts.
+_NAN = r"([:\[,]\s*+)NaN(?=\s*+[,}\]])"
+# Texts that a JSON reader would take for a number, as the value of one of these members.
+_TEXT_NUMBER = r'("(?:%s)"\s*+:\s*+)"\s*+[+-]?(?:NaN|INF|Infinity)\s*+"'
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` holds one JSON object; bare NaN and Infinity count as numbers.
+    """True when ``text`` holds exactly one JSON object; a bare NaN counts as a number.
 
-    NULL, empty, truncated and non-object text give false.
+    NULL, empty, truncated and non-object text, text after the object and
+    single quotes give false.
     """
-    strict = F.regexp_replace(text, _NON_FINITE_TOKEN, "0")
-    return F.coalesce(F.json_object_keys(strict).isNotNull(), F.lit(False))
+    listed = F.concat(F.lit("["), F.regexp_replace(text, _NAN, "$1 0"), F.lit("]"))
+    objects = F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    one = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull() & F.ltrim(text).startswith("{")
+    return F.coalesce(one, F.lit(False))
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """Parse a JSON object into a struct of ``schema``.
 
     A missing member, JSON null or a value of the wrong JSON type gives NULL
-    for that field only; the other fields keep their values.
+    for that field only; the other fields keep their values. A number is
+    never read from text.
     """
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    numbers = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.NumericType))
+    return F.from_json(F.regexp_replace(text, _TEXT_NUMBER % numbers, "$1null"), schema,
+                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
 SECONDS_PER_DAY = 86_400
+# Timestamps hold microseconds in 64 bits.
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def as_timestamp(value) -> dt.datetime:
@@ -36,15 +38,21 @@ def ts_lit(value) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def millis_to_seconds_ts(millis: Column) -> Column:
-    """The instant ``millis`` after the epoch, truncated toward zero to whole seconds."""
+def representable_millis(millis: Column) -> Column:
+    """``millis`` as a long, or NULL beyond what a timestamp can hold, such as nanoseconds sent as milliseconds."""
     m = millis.cast("long")
+    return F.when(m.between(-MAX_MILLIS, MAX_MILLIS), m)
+
+
+def millis_to_seconds_ts(millis: Column) -> Column:
+    """The instant ``millis`` after the epoch, truncated toward zero to whole seconds; NULL if no timestamp can hold it."""
+    m = representable_millis(millis)
     return F.timestamp_seconds(((m - m % 1000) / 1000).cast("long"))
 
 
 def millis_to_utc_date(millis: Column) -> Column:
-    """UTC calendar date of an epoch-milliseconds instant (floor division)."""
-    return F.date_from_unix_date(F.floor(millis / F.lit(SECONDS_PER_DAY * 1000)).cast("int"))
+    """UTC calendar date of an epoch-milliseconds instant; NULL if no timestamp can hold it."""
+    return F.date_from_unix_date(F.floor(representable_millis(millis) / F.lit(SECONDS_PER_DAY * 1000)).cast("int"))
 
 
 def utc_date(ts: Column) -> Column:

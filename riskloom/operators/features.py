@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.jsontext import is_json_object
+from riskloom.functions.jsontext import is_json_object, parse_object
 from riskloom.functions.time import ts_lit
 from riskloom.sources.schemas import FEATURE_NAMES
 
@@ -36,7 +36,7 @@ def feature_snapshot(features: DataFrame, as_of, ttl: int = DEFAULT_TTL_SECONDS)
 
 def parse_payload_values(payload: Column) -> list[Column]:
     """The eight members as doubles: 0.0 when missing, null or not a number."""
-    nums = F.from_json(payload, _PAYLOAD_NUM, {"allowNonNumericNumbers": "true"})
+    nums = parse_object(payload, _PAYLOAD_NUM)
     return [F.coalesce(nums[n], F.lit(0.0)).alias(n) for n in FEATURE_NAMES]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import (
-    ACCEPTED_CURRENCIES, ACCEPTED_DEVICE_TYPES, QUALITY_RULES, all_rules_pass, failed_rules,
+    ACCEPTED_CURRENCIES, ACCEPTED_DEVICE_TYPES, all_rules_pass, failed_rules,
     finite_positive,
 )
 from riskloom.functions.time import seconds_between, ts_lit
@@ -199,7 +199,3 @@ def quality_report(landed: DataFrame, staged: DataFrame, hourly: DataFrame, as_o
             .unionByName(unpivot(fraud, ["fraud_rate_reasonable"]))
             .unionByName(unpivot(future, ["no_future_events"])))
     return long.withColumn("verdict", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
-
-
-def rule_names() -> list[str]:
-    return list(QUALITY_RULES)

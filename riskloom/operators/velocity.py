@@ -79,39 +79,36 @@ def daily_velocity_backfill(enriched: DataFrame, first_date, last_date,
             .select("as_of_date", *VELOCITY_COLUMNS))
 
 
-def rolling_window(df: DataFrame, partition_col: str, time_col: str, days: int,
-                   aggregates: dict[str, Column]) -> DataFrame:
-    """Aggregates over each row's trailing ``days`` (both ends, tied times included).
-
-    The frame is a range over epoch seconds ordered by ``time_col`` within
-    ``partition_col``. To keep one very active key from landing in a single
-    task, rows are split by (key, UTC day): every row is also copied, as
-    context only, into the next ``days`` day buckets, which is all a trailing
-    window of ``days`` days can reach. Each task then holds at most
-    ``days + 1`` days of one key, and only the rows of a bucket's own day are
-    returned, so every input row appears exactly once.
+def rolling_sums(df: DataFrame, key: str, time_col: str, days: int, measures: dict[str, Column]) -> DataFrame:
+    """Sums over each row's trailing ``days`` (both ends, tied times included).
+
+    Every row adds its measures at its time and takes them back one second
+    after it leaves the window, so a running total is the window's sum, and the
+    work is in proportion to the rows. Totals run within (key, hour); a small
+    table of hourly balances carries them over. A very active key is thereby
+    spread over its hours.
     """
-    secs = F.unix_seconds(time_col)
-    base = df.withColumn("_secs", secs).withColumn(
-        "_day", F.floor(F.col("_secs") / F.lit(SECONDS_PER_DAY)).cast("long"))
-    shifted = (base.withColumn("_shift", F.explode(F.sequence(F.lit(0), F.lit(days))))
-               .withColumn("_bucket", F.col("_day") + F.col("_shift")))
-    frame = (Window.partitionBy(partition_col, "_bucket").orderBy("_secs")
-             .rangeBetween(-days * SECONDS_PER_DAY, 0))
-    out = shifted
-    for name, agg in aggregates.items():
-        out = out.withColumn(name, agg.over(frame))
-    return out.filter(F.col("_shift") == 0).drop("_secs", "_day", "_shift", "_bucket")
+    length = days * SECONDS_PER_DAY + 1
+    rows = df.select("*", F.unix_seconds(time_col).alias("_at"), *[m.alias(f"_{n}") for n, m in measures.items()])
+    steps = F.array(*[F.struct(F.lit(leaves).alias("leaves"), (F.col("_at") + int(leaves) * length).alias("at")) for leaves in (False, True)])
+    rows = rows.withColumn("_step", F.explode(steps))
+    for name in measures:
+        rows = rows.withColumn(f"_{name}", F.when(F.col("_step.leaves"), -F.col(f"_{name}")).otherwise(F.col(f"_{name}")))
+    rows = rows.withColumn("_hour", F.floor(F.col("_step.at") / 3600))
+    before = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    balances = rows.groupBy(key, "_hour").agg(*[F.sum(f"_{n}").alias(f"_{n}_hour") for n in measures])
+    balances = balances.select(key, "_hour", *[F.coalesce(F.sum(f"_{n}_hour").over(before), F.lit(0)).alias(f"_{n}_before") for n in measures])
+    so_far = Window.partitionBy(key, "_hour").orderBy("_step.at").rangeBetween(Window.unboundedPreceding, 0)
+    totals = rows.select("*", *[F.sum(f"_{n}").over(so_far).alias(f"_{n}_now") for n in measures])
+    return (totals.where(~F.col("_step.leaves")).join(balances, [key, "_hour"])
+            .select(*df.columns, *[(F.col(f"_{n}_before") + F.col(f"_{n}_now")).alias(n) for n in measures]))
 
 
 def rolling_user_amounts(enriched: DataFrame, days: int = 1) -> DataFrame:
     """Per payment: the user's payment count and amount over the trailing ``days``."""
     rows = (enriched.filter(F.col("user_id").isNotNull() & F.col("event_at").isNotNull())
             .select("transaction_id", "user_id", "event_at", "amount"))
-    out = rolling_window(rows, "user_id", "event_at", days, {
-        "tx_count_1d": F.count(F.lit(1)),
-        "amount_sum_1d": F.sum("amount"),
-    })
+    out = rolling_sums(rows, "user_id", "event_at", days, {"tx_count_1d": F.lit(1), "amount_sum_1d": F.col("amount")})
     return out.select("transaction_id", "user_id", "event_at", "amount",
                       F.col("tx_count_1d").cast("long"),
                       F.col("amount_sum_1d").cast("decimal(28,2)"))

@@ -1,11 +1,12 @@
 """Stored tables with atomic replacement on plain Parquet.
 
-A stored table is a folder of numbered versions, ``<path>/version=<n>``, plus
-an append-only manifest ``<path>/_manifest`` naming the committed versions.
-A write first produces a complete new version, then appends one manifest row;
-readers follow the highest committed version. A failed or interrupted write
-therefore never changes what readers see, and nothing is deleted or
-overwritten, so a merge may read the current version while writing the next.
+A stored table is a folder of versions plus an append-only manifest
+``<path>/_manifest`` naming the committed ones. A write first produces a
+complete new version in a folder of its own, then appends one manifest row;
+readers follow the latest committed version. A failed or interrupted write
+therefore neither changes what readers see nor stands in the way of the next
+one, and a merge may read the current version while writing the next. A writer
+removes versions that it wrote itself once newer ones have replaced them.
 Where a table format with MERGE (Delta, Iceberg) is on the classpath, the same
 merges map onto it directly.
 """
@@ -13,6 +14,7 @@ merges map onto it directly.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,10 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("mode", T.StringType()),
+    T.StructField("folder", T.StringType()),
 ])
+# Versions that a writer leaves of its own: the current one and two that readers may still use.
+KEPT_VERSIONS = 3
 
 
 class StoredTable:
@@ -37,7 +42,8 @@ class StoredTable:
         self.schema = schema
         # The committed version as last seen by this writer; a table has a
         # single writer, so it only changes through ``replace``.
-        self._version: int | None = None
+        self._latest: tuple[int, str] | None = None
+        self._written: list[str] = []
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -45,38 +51,46 @@ class StoredTable:
         except AnalysisException:
             return None
 
-    def current_version(self) -> int | None:
-        if self._version is not None:
-            return self._version
-        manifest = self._manifest()
-        if manifest is None:
-            return None
-        self._version = manifest.agg(F.max("version").alias("v")).first()["v"]
-        return self._version
+    def latest(self) -> tuple[int, str] | None:
+        """Number and folder of the committed version."""
+        if self._latest is None and (manifest := self._manifest()) is not None:
+            found = manifest.agg(F.max(F.struct("version", "folder")).alias("v")).first()["v"]
+            self._latest = found and (found["version"], found["folder"])
+        return self._latest
 
     def exists(self) -> bool:
-        return self.current_version() is not None
+        return self.latest() is not None
 
     def read(self) -> DataFrame:
         """The committed rows; an empty frame of ``schema`` before the first write."""
-        version = self.current_version()
-        if version is None:
+        latest = self.latest()
+        if latest is None:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version at {self.path}")
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.path}/version={version}")
+        return self.spark.read.parquet(f"{self.path}/{latest[1]}")
 
     def replace(self, rows: DataFrame, mode: str = "replace") -> DataFrame:
         """Commit ``rows`` as the new content and return the stored rows."""
-        version = (self.current_version() or 0) + 1
-        rows.write.mode("errorifexists").parquet(f"{self.path}/version={version}")
+        version = (self.latest() or (0, ""))[0] + 1
+        folder = f"version-{version}-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         now = dt.datetime.now(dt.timezone.utc)
-        (self.spark.createDataFrame([(version, now, mode)], MANIFEST_SCHEMA)
+        (self.spark.createDataFrame([(version, now, mode, folder)], MANIFEST_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.path}/_manifest"))
-        self._version = version
+        self._latest = version, folder
+        self._written.append(folder)
+        for old in self._written[:-KEPT_VERSIONS]:
+            self._remove(old)
+            self._written.remove(old)
         if self.schema is None:
             self.schema = rows.schema
-        return self.spark.read.parquet(f"{self.path}/version={version}")
+        return self.spark.read.parquet(f"{self.path}/{folder}")
+
+    def _remove(self, folder: str) -> None:
+        """Delete a version that this object wrote."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
     def upsert(self, delta: DataFrame, key) -> DataFrame:
         """Replace rows whose key is in ``delta`` and keep the rest."""

@@ -2,36 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.sources.messages import DECODED_FIELDS
-from riskloom.streaming.ingest import StreamPaths, trigger_options
+from riskloom.sources.messages import DECODED_FIELDS, decode_messages
+from riskloom.streaming.ingest import StreamPaths, trigger_options, write_batch
 
-LATENESS = "10 minutes"
+LATENESS_SECONDS = 600
+PLACE = ["topic", "partition", "offset"]
 
 
-def dedupe_within_lateness(decoded: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Readable messages with later copies of the same transaction id removed.
+def first_deliveries(decoded: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """Readable messages without copies of a transaction sent up to ``lateness`` seconds before.
 
-    The watermark on broker time bounds the state: a copy arriving within
-    ``lateness`` of the first is dropped, later copies pass. Messages without
-    an id are never merged with each other; they are keyed by their own
-    topic, partition and offset.
+    Messages without a transaction id are no copies of each other.
     """
-    key = F.coalesce(F.col("transaction_id"),
-                     F.concat_ws(":", F.lit("offset"), "topic", "partition", "offset"))
-    return (decoded.filter(F.col("readable"))
-            .withColumn("_dedupe_key", key)
-            .withWatermark("kafka_ts", lateness)
-            .dropDuplicatesWithinWatermark(["_dedupe_key"])
+    key = F.coalesce(F.col("transaction_id"), F.concat_ws(":", F.lit("offset"), *PLACE))
+    previous = F.lag("kafka_ts").over(Window.partitionBy("_key").orderBy("kafka_ts", *PLACE))
+    return (decoded.filter("readable").withColumn("_key", key).withColumn("_previous", previous)
+            .where(F.isnull("_previous") | (F.unix_micros("kafka_ts") - F.unix_micros("_previous") > lateness * 1_000_000))
             .select("topic", "partition", "offset", "schema_id", *DECODED_FIELDS, "kafka_ts"))
 
 
-def start_dedupe(decoded: DataFrame, paths: StreamPaths, available_now: bool = False,
-                 lateness: str = LATENESS) -> StreamingQuery:
-    return (dedupe_within_lateness(decoded, lateness).writeStream.format("parquet")
-            .option("checkpointLocation", paths.checkpoint("deduped"))
-            .option("path", paths.sink("deduped"))
+def start_dedupe(messages: DataFrame, paths: StreamPaths, available_now: bool = False,
+                 lateness: int = LATENESS_SECONDS) -> StreamingQuery:
+    """Write each transaction's first delivery; late messages are kept unless they are copies.
+
+    Every micro-batch is compared with what earlier ones wrote for the same
+    stretch of broker time, so no state has to be kept and none expires.
+    """
+    path = paths.sink("deduped")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = first_deliveries(decode_messages(batch), lateness)
+        span = rows.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
+        if batch_id and span[0] is not None:
+            margin = F.make_dt_interval(secs=F.lit(lateness))
+            written = (spark.read.schema(rows.withColumn("batch_id", F.lit(0)).schema).parquet(path)
+                       .where((F.col("batch_id") < batch_id) & F.col("transaction_id").isNotNull()
+                              & F.col("kafka_ts").between(F.lit(span[0]) - margin, F.lit(span[1]) + margin))
+                       .select(F.col("transaction_id").alias("_id"), F.col("kafka_ts").alias("_at")))
+            apart = F.abs(F.unix_micros("kafka_ts") - F.unix_micros("_at"))
+            rows = rows.join(written, (F.col("transaction_id") == F.col("_id")) & (apart <= lateness * 1_000_000), "left_anti")
+        write_batch(rows, batch_id, path)
+
+    return (messages.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint("deduped"))
             .trigger(**trigger_options(available_now)).start())

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from riskloom.sources.messages import StreamSource, decode_messages
 from riskloom.sources.schemas import MESSAGE_SCHEMA, PREDICTION_SCHEMA
 from riskloom.sources.store import MartStore
 from riskloom.sources.tables import load_merchant_dimension, read_table
-from riskloom.streaming import ingest, metrics
+from riskloom.streaming import dedupe, ingest, metrics
 from riskloom.streaming.enrich import enriched_stream
 from riskloom.streaming.ingest import StreamPaths
 
@@ -40,8 +44,7 @@ def test_ingest_equals_batch_and_survives_restart(spark, small_root, tmp_path):
     source = StreamSource(path=folder, max_per_trigger=1)
     paths = StreamPaths(str(tmp_path / "out"))
     for _ in range(2):  # the second run resumes from the checkpoint and must add nothing
-        for q in ingest.start_ingest(spark, source, paths, available_now=True):
-            q.awaitTermination()
+        ingest.start_ingest(spark, source, paths, available_now=True).awaitTermination()
     bronze = ingest.read_sink(spark, paths.sink("bronze"))
     dead = ingest.read_sink(spark, paths.sink("dead_letters"))
     key = ["topic", "partition", "offset"]
@@ -91,13 +94,78 @@ def test_enrich_stream_equals_batch(spark, small_root):
     _same(got, want)
 
 
-def test_late_copies_are_dropped(spark, small_root):
+def _messages(spark, bodies: list[tuple[bytes, int]], offset: int = 0):
+    """Messages made up for a test: a framed body and its broker time in seconds."""
+    rows = [(b"k", b"\0\0\0\0\1" + body, "t", 0, offset + i, dt.datetime.fromtimestamp(at, dt.timezone.utc))
+            for i, (body, at) in enumerate(bodies)]
+    return spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1)
+
+
+def test_stopped_ingest_loses_and_repeats_nothing(spark, small_root, tmp_path, monkeypatch):
+    folder = _split_into_files(spark, read_table(spark, small_root, "payment_messages"), str(tmp_path / "raw"), 2)
+    nanoseconds = b'{"transaction_id":"n","user_id":"u","amount":1.5,"event_time":1772323200000000000}'
+    _messages(spark, [(nanoseconds, 10), (b"\xff\xfe{", 11)]).write.mode("append").parquet(folder)
+    source, paths, calls = StreamSource(path=folder, max_per_trigger=1), StreamPaths(str(tmp_path / "out")), []
+    write = ingest.write_batch
+
+    def stopping(rows, batch_id, path, *partitions):
+        calls.append(path)
+        if len(calls) == 4:  # after the second micro-batch wrote bronze, before its dead letters
+            raise RuntimeError("stopped for the test")
+        write(rows, batch_id, path, *partitions)
+
+    monkeypatch.setattr(ingest, "write_batch", stopping)
+    with pytest.raises(StreamingQueryException):
+        ingest.start_ingest(spark, source, paths, available_now=True).awaitTermination()
+    ingest.start_ingest(spark, source, paths, available_now=True).awaitTermination()
+    bronze, dead = (ingest.read_sink(spark, paths.sink(n)) for n in ("bronze", "dead_letters"))
+    total = spark.read.parquet(folder)
+    accepted = decode_messages(total)
+    assert bronze.count() == ingest.bronze_rows(accepted).count()
+    assert bronze.count() + dead.count() == total.count()
+    lost = ingest.dead_letter_rows(decode_messages(total, keep=("key", "value"))).select("offset", "message_key", "message_value")
+    _same(dead.select(*lost.columns), lost)
+    assert bronze.where("transaction_id = 'n'").select("event_time", F.isnull("event_date")).first()[:] == (1772323200000000000, True)
+
+
+def test_copies_are_dropped_and_late_messages_kept(spark, small_root, tmp_path):
+    one = lambda name: b'{"transaction_id":"%s"}' % name
+    folder = str(tmp_path / "raw")
+    batches = [[(one(b"a"), 5000), (one(b"a"), 5600), (b"{}", 5000), (b"{}", 5000)], [(one(b"late"), 10), (one(b"a"), 4900)],
+               [(one(b"a"), 9000), (one(b"late"), 620)]]
+    for n, batch in enumerate(batches):
+        _messages(spark, batch, 10 * n).write.mode("append").parquet(folder)
+    paths = StreamPaths(str(tmp_path / "out"))
+    stream = StreamSource(path=folder, max_per_trigger=1).read(spark)
+    dedupe.start_dedupe(stream, paths, available_now=True).awaitTermination()
+    rows = ingest.read_sink(spark, paths.sink("deduped")).select("transaction_id", "offset").collect()
+    assert sorted((r[0] or "", r[1]) for r in rows) == [("", 2), ("", 3), ("a", 0), ("a", 20), ("late", 10), ("late", 21)]
+
     deduped = streams.late_row_dedupe(spark, small_root)
     readable = decode_messages(read_table(spark, small_root, "payment_messages")).filter("readable")
-    ids = deduped.filter(F.col("transaction_id").isNotNull())
-    assert ids.count() == ids.select("transaction_id").distinct().count()
-    assert deduped.count() <= readable.count()
     assert deduped.select("transaction_id").distinct().count() == readable.select("transaction_id").distinct().count()
+    assert deduped.count() <= readable.count()
+
+
+def test_streams_read_tables_of_part_files(spark, small_root, tmp_path):
+    read_table(spark, small_root, "payment_messages").repartition(3).write.parquet(str(tmp_path / "payment_messages.parquet"))
+    columns = ["transaction_id", "amount", "event_time", "kafka_ts", "event_date"]
+    _same(streams.ingest_payment_stream(spark, str(tmp_path)).select(*columns),
+          streams.ingest_payment_stream(spark, small_root).select(*columns))
+
+
+def test_stopped_store_write_does_not_block_the_next(spark, tmp_path, monkeypatch):
+    rows = lambda *values: spark.createDataFrame([(v, v) for v in values], "k long, v long")
+    table = MartStore(spark, str(tmp_path)).table("t")
+    table.replace(rows(1, 2))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(spark, "createDataFrame", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped for the test")))
+        table.replace(table.read().where("k = 1"))
+    for value in range(3, 8):
+        table = table if value < 6 else MartStore(spark, str(tmp_path)).table("t")
+        table.upsert(rows(value), "k")
+    assert sorted(r["k"] for r in table.read().collect()) == [1, 2, 3, 4, 5, 6, 7]
+    assert len(list((tmp_path / "t").glob("version-*"))) < 8
 
 
 def test_stream_scoring_logs_each_id_once(spark, small_root):

@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from riskloom.functions.jsontext import is_json_object, parse_object
 from riskloom.jobs import ingest
 from riskloom.operators import quality
 from riskloom.sources import bronze, messages
@@ -71,9 +72,7 @@ def test_decode_matches_python(spark, small_root, odd_root):
 def test_encode_then_decode_gives_the_rows_back(spark, odd_root):
     landed = read_table(spark, odd_root, "landed_payments")
     for frame in messages.encode_messages(landed, keep=tuple(TRANSACTION_COLUMNS)).collect():
-        # Spark writes NaN as the text "NaN"; the Python reader needs the bare token.
-        value = frame["value"].replace(b'"amount":"NaN"', b'"amount":NaN')
-        sid, readable, fields = _python_decode(value)
+        sid, readable, fields = _python_decode(frame["value"])
         assert readable and sid == 1
         user = frame["user_id"]
         assert frame["key"] == (user.encode() if user is not None else None)
@@ -159,3 +158,17 @@ def test_replay_matches_python(spark, small_root, odd_root):
         for row in ingest.replay_dead_letters(spark, root).collect():
             parsed, failed, recovered = _python_replay(raw[(row["partition"], row["offset"])])
             assert (row["parsed"], list(row["failed_rules"]), row["recovered"]) == (parsed, failed, recovered)
+
+
+def test_only_one_json_object_is_readable(spark):
+    good = ['{"a":1}', ' {"a": {"b":[1,NaN]}} ', '{}', '{"a":' + " " * 40 + 'NaN}', '{"a":"NaN, x"}']
+    bad = [None, "", "x", "[]", "[{}]", "1", '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":Infinity}', '{"a":1', '{"a"}', "null"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_json_object(F.col("t")).alias("ok")).collect()
+    assert [r["t"] for r in rows if r["ok"]] == good
+
+
+def test_numbers_are_not_read_from_text(spark):
+    texts = ['{"amount":"NaN"}', '{"amount":NaN}', '{"amount":" Infinity"}', '{"amount":2.5,"user_id":"NaN"}', '{"amount":"2.5"}']
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = frame.select(parse_object(F.col("t"), TRANSACTION_SCHEMA_V2).alias("r")).select("r.amount", "r.user_id").collect()
+    assert [str(r["amount"]) for r in rows] == ["None", "nan", "None", "2.5", "None"] and rows[3]["user_id"] == "NaN"
