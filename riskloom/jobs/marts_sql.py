@@ -226,3 +226,24 @@ SELECT p.risk_tier, count(*) AS users, count(o.is_fraud) AS labelled_users,
             ELSE CAST(count(*) FILTER (WHERE o.is_fraud = 1) AS DOUBLE) / count(o.is_fraud) END AS fraud_share
 FROM profiles p LEFT JOIN outcomes o ON p.user_id = o.user_id
 GROUP BY p.risk_tier"""
+
+MERCHANT_VELOCITY_SQL = f"""
+WITH paid AS (
+    SELECT merchant_id, date_trunc('hour', event_at) AS paid_hour, count(*) AS n, sum(amount) AS total
+    FROM ({STAGE_TRANSACTIONS_SQL}) WHERE merchant_id IS NOT NULL AND event_at < TIMESTAMP '2026-03-31 00:00:00' GROUP BY ALL)
+SELECT paid_hour + ago * INTERVAL 1 HOUR AS hour_bucket, merchant_id,
+       CAST(coalesce(sum(n) FILTER (ago = 0), 0) AS BIGINT) AS tx_count_1h,
+       CAST(coalesce(sum(total) FILTER (ago = 0), 0) AS DECIMAL(38,2)) AS amount_1h,
+       CAST(sum(n) AS BIGINT) AS tx_count_24h, CAST(sum(total) AS DECIMAL(38,2)) AS amount_24h
+FROM paid, range(24) AS r(ago) WHERE paid_hour + ago * INTERVAL 1 HOUR < TIMESTAMP '2026-03-31 00:00:00'
+GROUP BY ALL"""
+
+PAYMENT_VOLUME_USD_SQL = f"""
+WITH usable AS (SELECT DISTINCT * FROM fx_rates WHERE rate_to_usd > 0 AND isfinite(rate_to_usd)),
+valued AS (
+    SELECT s.event_at, s.amount, CASE WHEN s.currency = 'USD' THEN 1.0 ELSE r.rate_to_usd END AS rate
+    FROM ({STAGE_TRANSACTIONS_SQL}) s ASOF LEFT JOIN usable r ON s.currency = r.currency AND s.event_date >= r.rate_date
+    WHERE s.event_at IS NOT NULL)
+SELECT grain, date_trunc(grain, event_at) AS period_start, count(*) AS tx_count, count(rate) AS converted_count,
+       coalesce(sum(amount * rate), 0.0)::DOUBLE AS total_usd
+FROM valued, (VALUES ('hour'), ('day')) AS g(grain) GROUP BY ALL"""

@@ -12,7 +12,7 @@ from riskloom.operators import features as feat
 from riskloom.operators.labels import user_outcomes
 from riskloom.plans.training import ModelRegistry, train_and_evaluate
 from riskloom.session import run_dir
-from riskloom.sources.store import MartStore
+from riskloom.sources.store import MartStore, StoredTable
 from riskloom.sources.tables import read_table
 
 
@@ -54,13 +54,18 @@ def heuristic_fraud_labels(spark: SparkSession, root: str, seed: int = 42) -> Da
     return training.heuristic_labels(_vectors(spark, root), seed)
 
 
+def _kept_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The vectors stored once: a training run reads them many times."""
+    return StoredTable(spark, run_dir(spark, "vectors")).replace(_vectors(spark, root))
+
+
 def _heuristic_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    vectors = _vectors(spark, root)
+    vectors = _kept_vectors(spark, root)
     return training.training_set(vectors, training.heuristic_labels(vectors, seed))
 
 
 def _confirmed_rows(spark: SparkSession, root: str) -> DataFrame:
-    vectors = _vectors(spark, root)
+    vectors = _kept_vectors(spark, root)
     outcomes = user_outcomes(common.staged(spark, root), common.effective_labels(spark, root))
     return training.training_set(vectors, outcomes.withColumnRenamed("is_fraud", "label"))
 
@@ -96,13 +101,22 @@ def train_on_confirmed_labels(spark: SparkSession, root: str, version: str = "1"
     return report
 
 
-def score_payments_batch(spark: SparkSession, root: str, version: str = "1", as_of=AS_OF) -> DataFrame:
-    """Score every payment with the trained model and log the predictions, first write winning."""
-    registry = ModelRegistry(spark, run_dir(spark, "models"))
-    _, model = train_and_evaluate(_heuristic_rows(spark, root), registry, version)
+def score_payments_batch(spark: SparkSession, root: str, version: str = "1", as_of=AS_OF,
+                         registry: ModelRegistry | None = None) -> DataFrame:
+    """Score every payment with the promoted model and log the predictions, first write winning.
+
+    The log stays beside the models of ``registry``. Without a promoted model,
+    ``version`` is trained first.
+    """
+    registry = registry or ModelRegistry(spark, run_dir(spark, "models"))
+    if promoted := registry.promoted_version():
+        version, model = promoted, registry.load(promoted)
+    else:
+        _, model = train_and_evaluate(_heuristic_rows(spark, root), registry, version)
     landed = read_table(spark, root, "landed_payments", ["transaction_id", "user_id", "loaded_at"])
     scored = scoring.score_transactions(scoring.payment_users(landed), read_table(spark, root, "feature_cache"),
                                         model, version, as_of)
+    scored = StoredTable(spark, run_dir(spark, "scores")).replace(scored)
     log = MartStore(spark, registry.root).table("prediction_log")
     log.append(scored.join(log.read().select("transaction_id"), "transaction_id", "left_anti")
                if log.exists() else scored)

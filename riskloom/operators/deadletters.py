@@ -28,12 +28,12 @@ def replay_dead_letters(dead_letters: DataFrame, rules=None) -> DataFrame:
     the single reason 'unparseable'.
     """
     parsed = dead_letters.select(
-        "partition", "offset",
+        "partition", "offset", "timestamp",
         is_json_object(F.col("value")).alias("parsed"),
         parse_object(F.col("value"), TRANSACTION_SCHEMA_V2).alias("_tx"),
     )
     fields = [f.name for f in TRANSACTION_SCHEMA_V2.fields]
-    rows = parsed.select("partition", "offset", "parsed",
+    rows = parsed.select("partition", "offset", "timestamp", "parsed",
                          *[F.when(F.col("parsed"), F.col(f"_tx.{c}")).alias(c) for c in fields])
     fixed = repair(rows)
     reasons = F.when(F.col("parsed"), failed_rules(rules)).otherwise(F.array(F.lit("unparseable")))

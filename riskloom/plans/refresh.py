@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import marts, quality
@@ -39,9 +38,9 @@ def refresh_risk_marts(spark: SparkSession, landed: DataFrame, merchants: DataFr
         return RefreshResult(fresh["status"], False, None, None)
     dim = load_merchant_dimension(merchants)
     staged = stage_transactions(landed)
-    # The enriched payments feed both the feature and the hourly marts: keep
-    # them once instead of scanning and joining twice.
-    enriched = enrich_transactions(staged, dim).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both marts read the enriched payments. Two pruned scans with a broadcast
+    # join are cheaper than keeping a copy of the largest table.
+    enriched = enrich_transactions(staged, dim)
     features_table = store.table("fraud_features")
     features = marts.fraud_features(enriched, as_of, days)
     if features_table.exists():
@@ -54,5 +53,4 @@ def refresh_risk_marts(spark: SparkSession, landed: DataFrame, merchants: DataFr
     publish = all(r["verdict"] == "pass" for r in report)
     if publish:
         store.table("feature_snapshot").upsert(feature_snapshot(stored_features, as_of), "cache_key")
-    enriched.unpersist()
     return RefreshResult("fresh", publish, report, profiles)

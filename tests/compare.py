@@ -18,7 +18,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with every table under ``root`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in PAYMENT_TABLES:
+    for name in [*PAYMENT_TABLES, "fx_rates"]:
         path = Path(root) / f"{name}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -9,10 +9,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.jobs import monitoring, streams
+from riskloom.jobs import ml, monitoring, streams
 from riskloom.operators import alerts, marts
+from riskloom.operators.deadletters import replay_dead_letters
 from riskloom.operators.monitoring import prediction_rate
 from riskloom.operators.staging import enrich_transactions, stage_transactions
+from riskloom.plans.training import ModelRegistry
 from riskloom.sources.messages import StreamSource, decode_messages
 from riskloom.sources.schemas import MESSAGE_SCHEMA, PREDICTION_SCHEMA
 from riskloom.sources.store import MartStore
@@ -179,3 +181,23 @@ def test_stream_scoring_logs_each_id_once(spark, small_root):
 
 def test_message_schema_is_fixed():
     assert [f.name for f in MESSAGE_SCHEMA.fields] == ["key", "value", "topic", "partition", "offset", "timestamp"]
+
+
+def test_recovered_letters_reach_bronze_once(spark, small_root):
+    stream, after = (job(spark, small_root) for job in (streams.ingest_payment_stream, streams.recover_dead_letters_to_bronze))
+    added = after.select("transaction_id", "kafka_ts").exceptAll(stream.select("transaction_id", "kafka_ts"))
+    held = stream.select("transaction_id")
+    replay = replay_dead_letters(read_table(spark, small_root, "dead_letters")).where("recovered").select("transaction_id").distinct()
+    assert after.count() == stream.count() + added.count() and added.count() > 0
+    _same(added.select("transaction_id"), replay.join(held, "transaction_id", "left_anti"))
+
+
+def test_scores_are_logged_once_with_the_promoted_model(spark, small_root, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    first = ml.score_payments_batch(spark, small_root, "1", registry=registry).count()
+    registry.save(registry.load("1"), "2")
+    registry.promote("2", 1.0)
+    again = ml.score_payments_batch(spark, small_root, registry=registry)
+    assert {r[0] for r in again.select("model_version").distinct().collect()} == {"2"}
+    log = MartStore(spark, registry.root).table("prediction_log").read()
+    assert log.count() == first and log.where("model_version = '1'").count() == first
