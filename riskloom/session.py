@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,7 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Checkpoints, stream sinks and stored marts of a run live below it, so
     every executor can reach them and they survive the loss of any one
-    machine. Raises when the session names no such folder.
+    machine. A session without such a folder gets a temporary one if it runs
+    on this machine alone; on a cluster that is an error.
     """
     path = None
     try:
@@ -54,6 +57,9 @@ def shared_dir(spark: SparkSession) -> str:
         path = None
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; riskloom needs a shared folder "
