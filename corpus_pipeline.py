@@ -10,12 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.sizing import broadcast_if_small
 from riskloom.llm import exact_dedup, mixing, packing, simhash, toxicity
-from riskloom.llm.common import stored, whole_text
+from riskloom.llm.common import row_key, stored
 from riskloom.llm.jobs import training_labels
 from riskloom.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as one column, ``doc``, beside its ``row_key``."""
+    return docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that the toxicity model accepts."""
     model = toxicity.train_toxicity(docs, training_labels(spark, root))
@@ -23,23 +29,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of equal texts, also if its row is repeated or has no id."""
+    kept = stored(exact_dedup.exact_duplicates(docs).where("kept").groupBy("text_sha256")
+                  .agg(F.min("row_key").alias("row_key"), (F.count(F.lit(1)) > 1).alias("repeated")), "corpus-kept")
+    single = _keyed(docs).join(kept.where("NOT repeated"), "row_key", "left_semi")
+    repeated = _keyed(docs).join(broadcast_if_small(kept.where("repeated")), "row_key", "left_semi")
+    return single.union(repeated.dropDuplicates(["row_key"])).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    first = simhash.near_duplicate_groups(docs).where("first").select("row_key")
+    return _keyed(docs).join(first, "row_key", "left_semi").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
     copies = mixing.mix_sources(docs).where("copies > 0").select("row_key", "copies").distinct()
-    keyed = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("long"), whole_text()))
-    return (keyed.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    return (_keyed(docs).join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc.*"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -62,6 +62,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def row_key() -> Column:
+    """A hash of id and text that tells apart rows which share one of them, or lack an id."""
+    return F.xxhash64(F.col("doc_id").cast("long"), whole_text())
+
+
 def word_count(text: Column) -> Column:
     """Number of words, without building an array of them."""
     marks = F.regexp_replace(text, f"[^{BLANK}]++", "x")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sizing import broadcast_if_small
 from riskloom.llm import fuse_filter
-from riskloom.llm.common import BLANK, stored, whole_text
+from riskloom.llm.common import BLANK, row_key, stored, whole_text
 
 
 def normalised_text() -> Column:
@@ -25,10 +25,10 @@ def normalised_text() -> Column:
 
 
 def digests(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``digest`` of the normalised text and ``raw``, a hash of the text as it is."""
+    """``doc_id``, ``digest`` of the normalised text, ``raw``, a hash of the text as it is, and ``row_key``."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.unhex(F.sha2(normalised_text(), 256)).alias("digest"),
-                       F.xxhash64(whole_text()).alias("raw"))
+                       F.xxhash64(whole_text()).alias("raw"), row_key().alias("row_key"))
 
 
 def digest_groups(marked: DataFrame) -> DataFrame:
@@ -85,7 +85,8 @@ def exact_duplicates(docs: DataFrame, keys_per_filter: int = 50_000, least_bucke
     """Every row with the row that stays in its place.
 
     Returns ``doc_id``, ``keep_id`` (the smallest ``doc_id`` with an equal text),
-    ``group_size``, ``kept`` and ``text_sha256``. Texts are equal when they are
+    ``group_size``, ``kept``, ``text_sha256`` and ``row_key``, a hash of
+    ``doc_id`` and the text as it is. Texts are equal when they are
     identical after each run of white space becomes one space; NULL counts as
     empty. Half of the rows, chosen by a hash of ``doc_id``, form the snapshot and
     the others the incoming batch. Rows without ``doc_id`` are kept only if
@@ -111,4 +112,4 @@ def exact_duplicates(docs: DataFrame, keys_per_filter: int = 50_000, least_bucke
                       F.coalesce("joint_n", "n").alias("group_size")))
     return marked.join(groups, ["digest", "incoming"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+        F.lower(F.hex("digest")).alias("text_sha256"), "row_key")

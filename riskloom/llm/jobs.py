@@ -63,7 +63,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and near-duplicate group."""
-    return simhash.near_duplicate_groups(read_table(spark, root, "documents"))
+    groups = simhash.near_duplicate_groups(read_table(spark, root, "documents"))
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def training_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -86,4 +87,4 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the document that stays in its place."""
-    return exact_dedup.exact_duplicates(read_table(spark, root, "documents"))
+    return exact_dedup.exact_duplicates(read_table(spark, root, "documents")).drop("row_key")

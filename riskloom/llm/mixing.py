@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored, whole_text, word_count
+from riskloom.llm.common import row_key, stored, whole_text, word_count
 
 # Key ranges per source; each is sorted in a task of its own.
 RANGES = 1024
@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     """
     text = whole_text()
     sized = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", text).alias("row_key"),
+        F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"),
         F.when(F.isnull("source"), "1").otherwise(F.concat(F.lit("0"), F.col("source").cast("string"))).alias("source_key"),
         F.char_length(text).alias("n_chars"), word_count(text).alias("size"))
     draw = (F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)

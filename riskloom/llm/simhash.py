@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored, with_computed
+from riskloom.llm.common import row_key, stored, with_computed
 from riskloom.llm.components import connected_components, local_components
 
 SEED = 42
@@ -46,11 +46,11 @@ def simhash(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed 64-bit number."""
+    """``doc_id``, ``row_key`` and ``fp``, the fingerprint as a signed 64-bit number."""
     def marked(texts: list[str | None]) -> list[np.ndarray]:
         return [np.array([simhash(t, shingle_words) for t in texts], dtype=np.uint64).view(np.int64)]
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), "text")
     return with_computed(docs, ["text"], "fp long", lambda: marked).drop("text")
 
 
@@ -163,20 +163,24 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 4, shared: int = 2,
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
+    """``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, ``row_key`` and ``first`` of every row.
 
     ``component_id`` is the smallest ``doc_id`` that the row reaches over links,
-    itself included. NULL and wordless texts have fingerprint zero and link like
+    itself included. ``first`` marks the row that can stand for its group: the one
+    with that id, and of several the one with the smallest ``row_key``, a hash of id and text. NULL and wordless texts have fingerprint zero and link like
     any other. Repeated rows stay; rows without ``doc_id`` take part, and a
     group of such rows alone has a NULL ``component_id``. Other columns are
     ignored; an empty table gives an empty result.
     """
     marked = stored(fingerprints(docs, shingle_words), "simhash-fingerprints")
-    distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), "simhash-distinct")
+    first = F.min(F.struct(F.isnull("doc_id").alias("without"), "doc_id", "row_key")).alias("first")
+    distinct = stored(marked.groupBy("fp").agg(first), "simhash-distinct")
     roots = connected_components(linked_fingerprints(distinct, max_bits))
     placed = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "root", F.coalesce("root", "fp"))
-    smallest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = placed.join(smallest, "root").select("fp", "component_id")
+    smallest = placed.groupBy("root").agg(F.min("first").alias("smallest"))
+    groups = placed.join(smallest, "root").select(
+        "fp", F.col("smallest.doc_id").alias("component_id"), F.col("smallest.row_key").alias("first_key"))
     return marked.join(groups, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "row_key",
+        (F.col("row_key") == F.col("first_key")).alias("first"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from riskloom.llm import html_text, jobs, mixing, packing, toxicity, url_rules
+from riskloom.llm import html_text, jobs, mixing, packing, simhash, toxicity, url_rules
 from riskloom.llm.common import word_count
 
 
@@ -143,13 +143,17 @@ def test_url_rules(spark):
 
 
 def test_pipeline(spark, odd_root):
-    docs = spark.read.parquet(odd_root + "/documents.parquet")
+    docs = spark.read.parquet(odd_root + "/documents.parquet").withColumn("row_key", F.lit("own"))
+    extra = docs.limit(1).select(F.lit(None).cast("long").alias("doc_id"), *docs.columns[1:]).withColumn("text", F.lit("no id, twice"))
+    docs = docs.union(extra).union(extra)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, odd_root)
         assert kept.columns == docs.columns
         if name == "exact dedup":
-            texts = [" ".join(re.split(r"[\x20\x09-\x0D]+", r["text"] or "")) for r in kept.dropDuplicates().collect()]
-            assert len(texts) == len(set(texts))
+            before, after = ([" ".join(re.split(r"[\x20\x09-\x0D]+", r["text"] or "")) for r in rows.collect()] for rows in (docs, kept))
+            assert sorted(after) == sorted(set(before))
+        if name == "near dedup":
+            assert kept.count() == simhash.near_duplicate_groups(docs).select("component_id").distinct().count()
         docs = corpus_pipeline.stored(kept, "test", narrow=False)
         assert docs.count() > 0
     assert corpus_pipeline.STAGES[-1][1](spark, docs, odd_root).count() == docs.count()
