@@ -10,7 +10,7 @@ from riskloom.operators import analytics, marts, velocity
 from riskloom.operators.labels import fraud_ids
 from riskloom.operators.staging import recent_transactions as recent
 from riskloom.session import run_dir
-from riskloom.sources.store import MartStore
+from riskloom.sources.store import MartStore, StoredTable
 from riskloom.sources.tables import load_merchant_dimension as validate_merchants
 from riskloom.sources.tables import read_table
 
@@ -63,42 +63,40 @@ def changed_users_since(spark: SparkSession, root: str, as_of=AS_OF,
     return marts.changed_since(velocity.user_velocity(enriched, as_of), before)
 
 
-def _refresh_slice(spark: SparkSession, root: str, as_of, previous):
+def _stored_mart_and_slice(spark: SparkSession, root: str, as_of, previous,
+                           query=lambda features: features) -> tuple[StoredTable, DataFrame]:
+    """The mart of the ``previous`` refresh, stored as ``query`` shapes it, and the changed users' new rows.
+
+    Both are built once: the slice is filtered by the refresh time read back from
+    the stored mart, and is itself stored because a merge reads it twice.
+    """
     enriched = common.enriched(spark, root)
-    before = marts.fraud_features(enriched, previous)
-    now = marts.fraud_features(enriched, as_of)
-    changed = marts.changed_since(velocity.user_velocity(enriched, as_of), before)
-    delta = now.join(changed.select("user_id"), "user_id", "left_semi")
-    return enriched, before, delta
+    table = MartStore(spark, run_dir(spark, "marts")).table("fraud_features")
+    before = table.replace(query(marts.fraud_features(enriched, previous)), "create")
+    changed = marts.changed_since(marts.fraud_features(enriched, as_of), before)
+    return table, StoredTable(spark, run_dir(spark, "slices")).replace(changed)
 
 
 def upsert_mart_rows(spark: SparkSession, root: str, as_of=AS_OF,
                      previous=PREVIOUS_REFRESH) -> DataFrame:
     """Merge the refreshed slice into the stored mart by user_id, through the store."""
-    _, before, delta = _refresh_slice(spark, root, as_of, previous)
-    table = MartStore(spark, run_dir(spark, "marts")).table("fraud_features")
-    table.replace(before, "create")
-    return table.upsert(delta, "user_id")
+    table, changed = _stored_mart_and_slice(spark, root, as_of, previous)
+    return table.upsert(changed, "user_id")
 
 
 def append_mart_rows(spark: SparkSession, root: str, as_of=AS_OF,
                      previous=PREVIOUS_REFRESH) -> DataFrame:
     """Add the refreshed slice to the stored mart by plain append."""
-    _, before, delta = _refresh_slice(spark, root, as_of, previous)
-    table = MartStore(spark, run_dir(spark, "marts")).table("fraud_features")
-    table.replace(before, "create")
-    return table.append(delta)
+    table, changed = _stored_mart_and_slice(spark, root, as_of, previous)
+    return table.append(changed)
 
 
 def sync_mart_columns(spark: SparkSession, root: str, as_of=AS_OF,
                       previous=PREVIOUS_REFRESH) -> DataFrame:
     """Align the stored risk mart with the feature query's columns, then merge the slice."""
-    enriched, before, delta = _refresh_slice(spark, root, as_of, previous)
-    stored = marts.user_risk_profiles(before)
-    table = MartStore(spark, run_dir(spark, "marts")).table("fraud_features")
-    table.replace(stored, "create")
-    aligned = marts.align_columns(table.read(), delta.schema)
-    return table.replace(marts.upsert_rows(aligned, delta, "user_id"), "sync")
+    table, changed = _stored_mart_and_slice(spark, root, as_of, previous, marts.user_risk_profiles)
+    aligned = marts.align_columns(table.read(), changed.schema)
+    return table.replace(marts.upsert_rows(aligned, changed, "user_id"), "sync")
 
 
 def hourly_metrics_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -77,29 +77,27 @@ def hourly_metrics(enriched: DataFrame, fraud_ids: DataFrame | None = None) -> D
     """Metrics per UTC hour over all history.
 
     ``fraud_ids`` holds the ids whose effective label is fraud (one row per
-    id). Without it the fraud rate is 0.0. The left join keeps every payment
-    and cannot multiply rows because ids are unique there. Amounts are summed
-    without currency conversion.
+    id). Without it the fraud rate is 0.0. Frauds are counted apart, from the few
+    payments with such an id, so the others never shuffle by id. Amounts are
+    summed without currency conversion.
     """
     rows = enriched.filter(F.col("event_at").isNotNull())
-    if fraud_ids is not None:
-        flags = fraud_ids.select("transaction_id", F.lit(1).alias("_fraud"))
-        rows = rows.join(flags, "transaction_id", "left")
+    hour = utc_hour(F.col("event_at")).alias("hour_bucket")
+    hourly = rows.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("tx_count"),
+        F.sum("amount").cast("decimal(38,2)").alias("total_amount"),
+        F.sum("amount").alias("_amount_sum"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.count_distinct("merchant_id").alias("unique_merchants"),
+        F.count_if(F.col("is_international")).alias("intl_count"),
+        F.count_if(F.col("amount_risk_tier") == "high").alias("high_risk_count"))
+    if fraud_ids is None:
+        hourly = hourly.withColumn("_frauds", F.lit(0))
     else:
-        rows = rows.withColumn("_fraud", F.lit(None).cast("int"))
-    return (rows.groupBy(utc_hour(F.col("event_at")).alias("hour_bucket"))
-            .agg(
-                F.count(F.lit(1)).alias("tx_count"),
-                F.sum("amount").cast("decimal(38,2)").alias("total_amount"),
-                F.sum("amount").alias("_amount_sum"),
-                F.count_distinct("user_id").alias("unique_users"),
-                F.count_distinct("merchant_id").alias("unique_merchants"),
-                F.count_if(F.col("is_international")).alias("intl_count"),
-                F.count_if(F.col("amount_risk_tier") == "high").alias("high_risk_count"),
-                F.count(F.col("_fraud")).alias("_frauds"),
-            )
-            .withColumn("avg_amount", half_up_mean_cents("_amount_sum", "tx_count"))
-            .withColumn("fraud_rate", (F.col("_frauds") / F.col("tx_count")).cast("double"))
+        frauds = rows.join(fraud_ids.select("transaction_id"), "transaction_id", "left_semi")
+        hourly = hourly.join(frauds.groupBy(hour).agg(F.count(F.lit(1)).alias("_frauds")), "hour_bucket", "left")
+    return (hourly.withColumn("avg_amount", half_up_mean_cents("_amount_sum", "tx_count"))
+            .withColumn("fraud_rate", (F.coalesce("_frauds", F.lit(0)) / F.col("tx_count")).cast("double"))
             .select(*HOURLY_COLUMNS))
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.rules import (
     ACCEPTED_CURRENCIES, ACCEPTED_DEVICE_TYPES, all_rules_pass, failed_rules,
-    finite_positive,
 )
 from riskloom.functions.time import seconds_between, ts_lit
+from riskloom.operators.staging import can_be_staged, staged_columns
 from riskloom.sources.schemas import TRANSACTION_COLUMNS
 
 # The 13 data tests, in report order.
@@ -97,7 +97,7 @@ def not_null_failures(landed: DataFrame) -> DataFrame:
     columns are NULL exactly when the landed ones are (the staged amount is
     NULL only if it overflows the decimal type).
     """
-    is_staged = F.col("transaction_id").isNotNull() & F.coalesce(finite_positive(F.col("amount")), F.lit(False))
+    is_staged = can_be_staged()
     staged_amount_null = F.col("amount").try_cast("decimal(18,2)").isNull()
     checks = [F.when(F.col(c).isNull(), F.struct(F.lit("landed_payments").alias("t"), F.lit(c).alias("c")))
               for c in LANDED_NOT_NULL]
@@ -140,10 +140,13 @@ def high_fraud_hours(hourly: DataFrame, limit: float = 0.5) -> DataFrame:
     return hourly.filter(F.col("fraud_rate") > limit).select("hour_bucket", "fraud_rate")
 
 
+def _too_late(event_at: str, as_of) -> Column:
+    return F.col(event_at) > ts_lit(as_of) + F.make_dt_interval(F.lit(0), F.lit(1))
+
+
 def future_events(staged: DataFrame, as_of) -> DataFrame:
     """Staged rows dated more than one hour after ``as_of``."""
-    bound = ts_lit(as_of) + F.make_dt_interval(F.lit(0), F.lit(1))
-    return (staged.filter(F.col("event_at") > bound)
+    return (staged.filter(_too_late("event_at", as_of))
             .select("transaction_id", "event_at", ts_lit(as_of).alias("checked_at")))
 
 
@@ -164,38 +167,31 @@ def freshness(landed: DataFrame, as_of, max_age: float = 300) -> DataFrame:
         .when(age > max_age, "stale").otherwise("fresh").alias("status"))
 
 
+def _row_tests(landed: DataFrame, as_of) -> DataFrame:
+    """One row with the failures of every test that judges rows one by one."""
+    rows = landed.select(*LANDED_NOT_NULL, F.when(can_be_staged(), F.struct(*staged_columns())).alias("staged"))
+    missing = [F.count_if(F.col(c).isNull()).alias(f"not_null_landed_{c}") for c in LANDED_NOT_NULL]
+    missing += [F.count_if(F.col("staged").isNotNull() & F.col(f"staged.{c}").isNull()).alias(f"not_null_staged_{c}")
+                for c in STAGED_NOT_NULL]
+    accepted = {"currency": ACCEPTED_CURRENCIES, "device_type": ACCEPTED_DEVICE_TYPES}
+    values = [F.count_distinct(F.when(~F.col(f"staged.{c}").isin(known), F.col(f"staged.{c}"))).alias(f"accepted_staged_{c}")
+              for c, known in accepted.items()]
+    return rows.agg(*missing, *values, F.count_if(_too_late("staged.event_at", as_of)).alias("no_future_events"))
+
+
 def quality_report(landed: DataFrame, staged: DataFrame, hourly: DataFrame, as_of,
                    fraud_limit: float = 0.5) -> DataFrame:
-    """Failure count and verdict of each of the 13 data tests, in report order.
+    """Failure count and verdict of each of the 13 data tests.
 
-    The not-null tests share one aggregate over the landed rows and the
-    accepted-value tests one over the staged rows; the uniqueness, fraud-rate
-    and future-event tests add one aggregate each. Each aggregate is unpivoted
-    to (assertion, failures) rows and the pieces are unioned.
+    All tests that judge rows by themselves share one scan of the landed rows.
+    Only uniqueness and the hourly fraud rate need aggregates of their own.
     """
-    def unpivot(one_row: DataFrame, names: list[str]) -> DataFrame:
-        pairs = ", ".join(f"'{a}', CAST({a} AS BIGINT)" for a in names)
-        return one_row.selectExpr(f"stack({len(names)}, {pairs}) AS (assertion, failures)")
-
-    not_null = [a for a in ASSERTIONS if a.startswith("not_null_")]
-    nn = not_null_failures(landed).groupBy().agg(*[
-        F.count_if(F.concat_ws(".", "table_name", "column_name") == key).alias(a)
-        for a, key in zip(not_null, [
-            "landed_payments.transaction_id", "landed_payments.user_id",
-            "landed_payments.amount", "landed_payments.event_time",
-            "stage_transactions.transaction_id", "stage_transactions.user_id",
-            "stage_transactions.amount", "stage_transactions.event_at",
-        ])])
-    values = unaccepted_values(staged).groupBy().agg(
-        F.count_if(F.col("column_name") == "currency").alias("accepted_staged_currency"),
-        F.count_if(F.col("column_name") == "device_type").alias("accepted_staged_device_type"))
-    unique = duplicate_ids(staged).groupBy().agg(F.count(F.lit(1)).alias("unique_staged_transaction_id"))
-    fraud = high_fraud_hours(hourly, fraud_limit).groupBy().agg(
-        F.count(F.lit(1)).alias("fraud_rate_reasonable"))
-    future = future_events(staged, as_of).groupBy().agg(F.count(F.lit(1)).alias("no_future_events"))
-    long = (unpivot(nn, not_null)
-            .unionByName(unpivot(values, ["accepted_staged_currency", "accepted_staged_device_type"]))
-            .unionByName(unpivot(unique, ["unique_staged_transaction_id"]))
-            .unionByName(unpivot(fraud, ["fraud_rate_reasonable"]))
-            .unionByName(unpivot(future, ["no_future_events"])))
-    return long.withColumn("verdict", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    unique = duplicate_ids(staged).agg(F.count(F.lit(1)).alias("unique_staged_transaction_id"))
+    fraud = high_fraud_hours(hourly, fraud_limit).agg(F.count(F.lit(1)).alias("fraud_rate_reasonable"))
+
+    def failures(one_row: DataFrame) -> DataFrame:
+        pairs = ", ".join(f"'{a}', CAST({a} AS BIGINT)" for a in one_row.columns)
+        return one_row.selectExpr(f"stack({len(one_row.columns)}, {pairs}) AS (assertion, failures)")
+
+    return (failures(_row_tests(landed, as_of)).union(failures(unique)).union(failures(fraud))
+            .withColumn("verdict", F.when(F.col("failures") == 0, "pass").otherwise("fail")))

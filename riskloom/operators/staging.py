@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import amount_risk_tier, finite_positive, high_risk_international
@@ -23,6 +23,32 @@ ENRICHED_COLUMNS = STAGED_COLUMNS + [
 ]
 
 
+def can_be_staged() -> Column:
+    """Whether a landed row has an id and a finite amount above 0."""
+    return F.col("transaction_id").isNotNull() & F.coalesce(finite_positive(F.col("amount")), F.lit(False))
+
+
+def staged_columns() -> list[Column]:
+    """The staged columns, from those of a landed row."""
+    event_at = millis_to_seconds_ts(F.col("event_time"))
+    return [
+        F.col("transaction_id"),
+        F.col("user_id"),
+        F.col("amount").try_cast("decimal(18,2)").alias("amount"),
+        F.upper("currency").alias("currency"),
+        F.col("merchant_id"),
+        F.lower(F.trim(F.col("merchant_name"), F.lit(" \t"))).alias("merchant_name"),
+        F.upper("country").alias("country"),
+        F.col("city"),
+        F.col("device_id"),
+        F.col("device_type"),
+        event_at.alias("event_at"),
+        F.col("is_international"),
+        utc_date(event_at).alias("event_date"),
+        F.col("loaded_at"),
+    ]
+
+
 def stage_transactions(landed: DataFrame) -> DataFrame:
     """Type and normalise landed payments.
 
@@ -33,24 +59,7 @@ def stage_transactions(landed: DataFrame) -> DataFrame:
     time truncated to whole seconds and ``event_date`` its UTC date. Repeated
     rows stay repeated: de-duplication is a separate, explicit step.
     """
-    return (landed
-            .filter(F.col("transaction_id").isNotNull() & finite_positive(F.col("amount")))
-            .select(
-                "transaction_id",
-                "user_id",
-                F.col("amount").try_cast("decimal(18,2)").alias("amount"),
-                F.upper("currency").alias("currency"),
-                "merchant_id",
-                F.lower(F.trim(F.col("merchant_name"), F.lit(" \t"))).alias("merchant_name"),
-                F.upper("country").alias("country"),
-                "city",
-                "device_id",
-                "device_type",
-                millis_to_seconds_ts(F.col("event_time")).alias("event_at"),
-                "is_international",
-                utc_date(millis_to_seconds_ts(F.col("event_time"))).alias("event_date"),
-                "loaded_at",
-            ))
+    return landed.filter(can_be_staged()).select(*staged_columns())
 
 
 def enrich_transactions(staged: DataFrame, merchants: DataFrame,

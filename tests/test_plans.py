@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from riskloom.jobs import ingest, marts, monitoring
+from riskloom.jobs import ingest, marts, monitoring, quality
 
 
 def _plan(df, capsys) -> str:
@@ -29,3 +29,12 @@ def test_no_python_udf_in_any_batch_job(spark, small_root, capsys):
     for job in jobs:
         plan = _plan(job(spark, small_root), capsys)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+
+
+def test_largest_table_is_read_few_times(spark, small_root, capsys):
+    # Hourly metrics: all payments, and the fraudulent ones. The report adds row-level tests and uniqueness.
+    for job, most in [(marts.user_risk_profiles, 1), (marts.hourly_metrics_frame, 2), (quality.quality_report, 4)]:
+        capsys.readouterr()
+        job(spark, small_root).explain(mode="simple")
+        plan = capsys.readouterr().out
+        assert 0 < sum("FileScan" in line and "landed_payments" in line for line in plan.splitlines()) <= most, job.__name__
