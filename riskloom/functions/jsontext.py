@@ -24,13 +24,32 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(one, F.lit(False))
 
 
+def _only_text(member: Column) -> Column:
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+
+
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """Parse a JSON object into a struct of ``schema``.
 
     A missing member, JSON null or a value of the wrong JSON type gives NULL
     for that field only; the other fields keep their values. A number is
-    never read from text.
+    never read from text, nor text from a number or an object. Maps hold text
+    and keep their text members only.
     """
+    # Read as plain text, a number or an object could not be told from a text that looks like one.
+    as_sent = {T.StringType(): T.VariantType(), T.MapType(T.StringType(), T.StringType()): T.MapType(T.StringType(), T.VariantType())}
+    raw = T.StructType([T.StructField(f.name, as_sent.get(f.dataType, f.dataType)) for f in schema.fields])
     numbers = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.NumericType))
-    return F.from_json(F.regexp_replace(text, _TEXT_NUMBER % numbers, "$1null"), schema,
-                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    parsed = F.from_json(F.regexp_replace(text, _TEXT_NUMBER % numbers, "$1null"), raw,
+                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+
+    def typed(field: T.StructField) -> Column:
+        member = parsed[field.name]
+        if isinstance(field.dataType, T.StringType):
+            member = _only_text(member)
+        elif isinstance(field.dataType, T.MapType):
+            texts = F.transform_values(member, lambda _, value: _only_text(value))
+            member = F.map_filter(texts, lambda _, value: value.isNotNull())
+        return member.alias(field.name)
+
+    return F.struct(*map(typed, schema.fields)) if raw != schema else parsed

@@ -247,3 +247,53 @@ valued AS (
 SELECT grain, date_trunc(grain, event_at) AS period_start, count(*) AS tx_count, count(rate) AS converted_count,
        coalesce(sum(amount * rate), 0.0)::DOUBLE AS total_usd
 FROM valued, (VALUES ('hour'), ('day')) AS g(grain) GROUP BY ALL"""
+
+_DOLLARS = """
+usable AS (SELECT DISTINCT * FROM fx_rates WHERE rate_to_usd > 0 AND isfinite(rate_to_usd))"""
+
+# Each transaction's first landing, with its outcome and whether the model flagged it.
+FRAUD_LOSS_REPORT_SQL = f"""
+WITH first_landed AS (
+    SELECT * FROM landed_payments WHERE transaction_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY loaded_at, kafka_ts, user_id, event_time, amount, currency,
+                               merchant_id) = 1),
+{ENRICHED_CTE.replace("FROM landed_payments", "FROM first_landed")}, {EFFECTIVE_LABELS_CTE}, {_DOLLARS},
+first_scored AS (
+    SELECT transaction_id, fraud_probability > 0.7 AS flagged FROM predictions
+    WHERE status_code = 200 AND fraud_probability IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY predicted_at, latency_ms, fraud_probability) = 1),
+judged AS (
+    SELECT e.merchant_category, e.amount * CASE WHEN e.currency = 'USD' THEN 1.0 ELSE r.rate_to_usd END AS usd,
+           coalesce(f.is_fraud = 1, false) AS fraud, coalesce(f.is_fraud = 0, false) AS cleared, coalesce(p.flagged, false) AS flagged
+    FROM enriched e LEFT JOIN effective f USING (transaction_id) LEFT JOIN first_scored p USING (transaction_id)
+    ASOF LEFT JOIN usable r ON e.currency = r.currency AND e.event_date >= r.rate_date)
+SELECT merchant_category, count(*) FILTER (fraud) AS fraud_count, coalesce(sum(usd) FILTER (fraud), 0)::DOUBLE AS fraud_usd,
+       count(*) FILTER (fraud AND flagged) AS caught_count, coalesce(sum(usd) FILTER (fraud AND flagged), 0)::DOUBLE AS caught_usd,
+       count(*) FILTER (fraud AND NOT flagged) AS missed_count, coalesce(sum(usd) FILTER (fraud AND NOT flagged), 0)::DOUBLE AS missed_usd,
+       count(*) FILTER (cleared AND flagged) AS false_alarm_count,
+       coalesce(sum(usd) FILTER (cleared AND flagged), 0)::DOUBLE AS false_alarm_usd
+FROM judged GROUP BY merchant_category"""
+
+USER_FEATURE_DRIFT_SQL = f"""
+WITH backfill AS ({DAILY_FEATURE_BACKFILL_SQL}),
+long AS (
+    UNPIVOT (SELECT as_of_date, tx_count_30d::DOUBLE AS tx_count_30d, avg_amount_30d::DOUBLE AS avg_amount_30d,
+                    round(coalesce(stddev_amount_30d, 0), 4) AS stddev_amount_30d, max_amount_30d::DOUBLE AS max_amount_30d,
+                    unique_devices_30d::DOUBLE AS unique_devices_30d, unique_countries_30d::DOUBLE AS unique_countries_30d,
+                    intl_tx_count_30d::DOUBLE AS intl_tx_count_30d, high_amount_count_30d::DOUBLE AS high_amount_count_30d
+             FROM backfill)
+    ON COLUMNS(* EXCLUDE as_of_date) INTO NAME feature VALUE value),
+sides AS (
+    SELECT as_of_date AS day, feature, value, 1 AS now, 0 AS before FROM long
+    UNION ALL SELECT as_of_date + 1, feature, value, 0, 1 FROM long),
+shares AS (
+    SELECT *, sum(now) OVER upto / nullif(sum(now) OVER everyone, 0) - sum(before) OVER upto / nullif(sum(before) OVER everyone, 0) AS gap
+    FROM sides WINDOW upto AS (PARTITION BY day, feature ORDER BY value), everyone AS (PARTITION BY day, feature)),
+grid AS (
+    SELECT CAST(d AS DATE) AS day, feature
+    FROM range(DATE '2026-03-03', DATE '2026-04-01', INTERVAL 1 DAY) t(d),
+         (SELECT unnest(['tx_count_30d', 'avg_amount_30d', 'stddev_amount_30d', 'max_amount_30d', 'unique_devices_30d',
+                         'unique_countries_30d', 'intl_tx_count_30d', 'high_amount_count_30d']) AS feature))
+SELECT day AS as_of_date, feature, CAST(coalesce(sum(now), 0) AS BIGINT) AS users, CAST(coalesce(sum(before), 0) AS BIGINT) AS previous_users,
+       avg(value) FILTER (now = 1) AS mean, avg(value) FILTER (before = 1) AS previous_mean, max(abs(gap)) AS shift
+FROM grid LEFT JOIN shares USING (day, feature) GROUP BY ALL"""

@@ -72,8 +72,8 @@ def stratified_split(rows: DataFrame, test: float = 0.2, seed: int = 42) -> Data
                     (F.col("_rank") <= F.ceil(F.lit(test) * F.col("_n"))).alias("is_test")))
 
 
-def class_weights(split: DataFrame) -> DataFrame:
-    """Balanced weight n / (k * n_c) for each train row."""
+def class_weights(split: DataFrame, key: str = "user_id") -> DataFrame:
+    """Balanced weight n / (k * n_c) for each train row, named by ``key``."""
     train = split.filter(~F.col("is_test"))
     sizes = train.groupBy("label").agg(F.count(F.lit(1)).alias("_nc"))
     # One row per class: the whole-table window and the broadcast stay tiny.
@@ -81,7 +81,7 @@ def class_weights(split: DataFrame) -> DataFrame:
     per_class = sizes.select(
         "label", (F.sum("_nc").over(everything)
                   / (F.count(F.lit(1)).over(everything) * F.col("_nc"))).cast("double").alias("weight"))
-    return train.join(F.broadcast(per_class), "label").select("user_id", "label", "weight")
+    return train.join(F.broadcast(per_class), "label").select(key, "label", "weight")
 
 
 def fit_forest(train: DataFrame, params: ForestParams | None = None) -> PipelineModel:

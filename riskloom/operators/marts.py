@@ -55,11 +55,6 @@ def upsert_rows(target: DataFrame, delta: DataFrame, key: Sequence[str] | str) -
     return kept.unionByName(delta)
 
 
-def append_rows(target: DataFrame, delta: DataFrame) -> DataFrame:
-    """Plain append: older rows of the same key stay."""
-    return target.unionByName(delta)
-
-
 def align_columns(stored: DataFrame, schema: T.StructType) -> DataFrame:
     """Make a stored table follow a changed query's schema.
 

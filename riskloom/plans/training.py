@@ -1,15 +1,16 @@
-"""Weekly training: label, split and weight users, fit, evaluate and promote above the gate."""
+"""Weekly training: label, split and weight users, fit, evaluate, promote above the gate, score; and backtests."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.ml import metrics
+from riskloom.ml.scoring import payment_users, score_transactions
 from riskloom.ml.training import (
     ForestParams, class1_probability, class_weights, fit_forest, stratified_split,
 )
@@ -55,12 +56,12 @@ class ModelRegistry:
 
 
 def train_and_evaluate(rows: DataFrame, registry: ModelRegistry, version: str = "1",
-                       min_auc: float = MIN_AUC, params: ForestParams | None = None,
+                       min_auc: float | None = MIN_AUC, params: ForestParams | None = None,
                        test: float = 0.2, seed: int = 42) -> tuple[DataFrame, PipelineModel]:
     """Fit the forest on the train split of ``rows`` (user_id, features, label) and evaluate it.
 
     Saves the model under ``version`` and promotes it only when the test AUC
-    reaches ``min_auc``. Returns the one-row report and the model.
+    reaches ``min_auc``; None promotes any model. Returns the one-row report and the model.
     """
     if rows.isEmpty():
         raise ValueError("no training rows")
@@ -71,18 +72,46 @@ def train_and_evaluate(rows: DataFrame, registry: ModelRegistry, version: str =
     model = fit_forest(train, params)
     scored = class1_probability(model, test_rows).select(
         F.col("probability_1").alias("score"), "label")
-    report = metrics.evaluation_report(scored, min_auc).first()
+    report = metrics.evaluation_report(scored, min_auc or 0.0).first()
+    promote = min_auc is None or bool(report["promote"])
     sizes = split.groupBy("is_test").count().collect()
     n_test = sum(r["count"] for r in sizes if r["is_test"])
     n_train = sum(r["count"] for r in sizes if not r["is_test"])
     registry.save(model, version)
-    if report["promote"]:
+    if promote:
         registry.promote(version, report["auc"])
     split.unpersist()
     train.unpersist()
     out = rows.sparkSession.createDataFrame(
         [(version, report["auc"], report["precision"], report["recall"], n_train, n_test,
-          bool(report["promote"]))],
+          promote)],
         "model_version string, auc double, precision double, recall double, train_rows bigint, "
         "test_rows bigint, promote boolean")
     return out, model
+
+
+def score_new_payments(landed: DataFrame, cache: DataFrame, registry: ModelRegistry, log: StoredTable, as_of) -> DataFrame:
+    """Score the payments that ``log`` lacks with the promoted model, append them and return the log."""
+    version = registry.promoted_version()
+    if version is None:
+        raise ValueError("no model is promoted")
+    payments = payment_users(landed)
+    if log.exists():
+        payments = payments.join(log.read().select("transaction_id"), "transaction_id", "left_anti")
+    return log.append(score_transactions(payments, cache, registry.load(version), version, as_of))
+
+
+def backtest(rows: DataFrame, params: ForestParams | None = None) -> tuple[DataFrame, Row]:
+    """Fit the forest on the rows whose ``split`` is 'train' and score all of them.
+
+    ``rows`` has ``transaction_id``, ``split``, ``features`` and ``is_fraud``. Returns them with
+    ``fraud_probability``, and the evaluation of the test rows.
+    """
+    train = rows.where("split = 'train'").select("transaction_id", "features", F.col("is_fraud").alias("label"))
+    if train.isEmpty():
+        raise ValueError("no payments to train on before the cut")
+    weights = class_weights(train.withColumn("is_test", F.lit(False)), "transaction_id").drop("label")
+    model = fit_forest(train.join(weights, "transaction_id"), params)
+    scored = class1_probability(model, rows).withColumnRenamed("probability_1", "fraud_probability")
+    report = metrics.evaluation_report(scored.where("split = 'test'"), score="fraud_probability", label="is_fraud")
+    return scored, report.first()

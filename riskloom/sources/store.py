@@ -6,7 +6,8 @@ complete new version in a folder of its own, then appends one manifest row;
 readers follow the latest committed version. A failed or interrupted write
 therefore neither changes what readers see nor stands in the way of the next
 one, and a merge may read the current version while writing the next. A writer
-removes versions that it wrote itself once newer ones have replaced them.
+removes versions that it wrote itself once newer ones have replaced them. An
+append adds a folder to the current version instead of writing it anew.
 Where a table format with MERGE (Delta, Iceberg) is on the classpath, the same
 merges map onto it directly.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.marts import append_rows, upsert_rows
+from riskloom.operators.marts import upsert_rows
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -31,6 +32,8 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 # Versions that a writer leaves of its own: the current one and two that readers may still use.
 KEPT_VERSIONS = 3
+# Appended folders after which the next append writes the table anew, so that reads stay quick.
+MOST_APPENDS = 200
 
 
 class StoredTable:
@@ -42,8 +45,9 @@ class StoredTable:
         self.schema = schema
         # The committed version as last seen by this writer; a table has a
         # single writer, so it only changes through ``replace``.
-        self._latest: tuple[int, str] | None = None
-        self._written: list[str] = []
+        self._latest: tuple[int, list[str]] | None = None
+        self._written: set[str] = set()
+        self._replaced: list[list[str]] = []
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -51,11 +55,12 @@ class StoredTable:
         except AnalysisException:
             return None
 
-    def latest(self) -> tuple[int, str] | None:
-        """Number and folder of the committed version."""
+    def latest(self) -> tuple[int, list[str]] | None:
+        """Number of the committed version and the folders that hold its rows."""
         if self._latest is None and (manifest := self._manifest()) is not None:
-            found = manifest.agg(F.max(F.struct("version", "folder")).alias("v")).first()["v"]
-            self._latest = found and (found["version"], found["folder"])
+            whole = manifest.where("mode != 'append'").agg(F.max("version")).first()[0]
+            parts = manifest.where(F.col("version") >= whole).select("version", "folder").collect() if whole else []
+            self._latest = (max(p["version"] for p in parts), [p["folder"] for p in parts]) if parts else None
         return self._latest
 
     def exists(self) -> bool:
@@ -68,24 +73,31 @@ class StoredTable:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed version at {self.path}")
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.path}/{latest[1]}")
+        merge = str(len(latest[1]) > 1).lower()  # an append may have brought new columns
+        return self.spark.read.option("mergeSchema", merge).parquet(*[f"{self.path}/{folder}" for folder in latest[1]])
 
     def replace(self, rows: DataFrame, mode: str = "replace") -> DataFrame:
         """Commit ``rows`` as the new content and return the stored rows."""
-        version = (self.latest() or (0, ""))[0] + 1
+        before = (self.latest() or (0, []))[1]
+        self._commit(rows, mode, [])
+        self._replaced.append([folder for folder in before if folder in self._written])
+        while len(self._replaced) >= KEPT_VERSIONS:
+            for folder in self._replaced.pop(0):
+                self._remove(folder)
+        return self.read()
+
+    def _commit(self, rows: DataFrame, mode: str, beside: list[str]) -> None:
+        """Write ``rows`` to a folder of their own, then name it in the manifest."""
+        version = (self.latest() or (0, []))[0] + 1
         folder = f"version-{version}-{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
         now = dt.datetime.now(dt.timezone.utc)
         (self.spark.createDataFrame([(version, now, mode, folder)], MANIFEST_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.path}/_manifest"))
-        self._latest = version, folder
-        self._written.append(folder)
-        for old in self._written[:-KEPT_VERSIONS]:
-            self._remove(old)
-            self._written.remove(old)
+        self._latest = version, [*beside, folder]
+        self._written.add(folder)
         if self.schema is None:
             self.schema = rows.schema
-        return self.spark.read.parquet(f"{self.path}/{folder}")
 
     def _remove(self, folder: str) -> None:
         """Delete a version that this object wrote."""
@@ -99,10 +111,15 @@ class StoredTable:
         return self.replace(upsert_rows(self.read(), delta, key), "upsert")
 
     def append(self, delta: DataFrame) -> DataFrame:
-        """Add ``delta`` to the stored rows."""
-        if not self.exists():
+        """Add ``delta`` to the stored rows, by column name."""
+        latest = self.latest()
+        if latest is None:
             return self.replace(delta, "create")
-        return self.replace(append_rows(self.read(), delta), "append")
+        if len(latest[1]) > MOST_APPENDS:
+            self.replace(self.read(), "compact")
+            latest = self.latest()
+        self._commit(delta, "append", latest[1])
+        return self.read()
 
 
 class MartStore:

@@ -1,13 +1,16 @@
-"""Dropping redelivered copies of a transaction on the stream within a lateness bound."""
+"""Dropping redelivered copies of a transaction on the stream, within a lateness bound or for good."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.sources.messages import DECODED_FIELDS, decode_messages
-from riskloom.streaming.ingest import StreamPaths, trigger_options, write_batch
+from riskloom.functions.sizing import broadcast_if_small
+from riskloom.sources.messages import DECODED_FIELDS, StreamSource, decode_messages
+from riskloom.streaming.ingest import (
+    BRONZE_COLUMNS, StreamPaths, bronze_rows, dead_letter_rows, decoded_stream, read_sink, trigger_options, write_batch,
+)
 
 LATENESS_SECONDS = 600
 PLACE = ["topic", "partition", "offset"]
@@ -50,3 +53,41 @@ def start_dedupe(messages: DataFrame, paths: StreamPaths, available_now: bool =
 
     return (messages.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint("deduped"))
             .trigger(**trigger_options(available_now)).start())
+
+
+def start_deduped_ingest(spark: SparkSession, source: StreamSource, paths: StreamPaths,
+                         available_now: bool = False) -> StreamingQuery:
+    """Ingest into bronze with each transaction once, and rejects into the dead letters.
+
+    The query's state keeps the first message of every transaction by broker time,
+    so a copy is dropped however late it comes, and each micro-batch does work in
+    proportion to its own size. Should a late message turn out to be the first,
+    its row is written with ``replaces`` set, which hides the earlier written copy from
+    ``read_deduped_bronze``. Use the RocksDB state store: the state grows with bronze.
+    """
+    decoded = decoded_stream(spark, source, keep=("key", "value"))
+    rows = bronze_rows(decoded, keep=("partition", "offset")).withColumn("seen", F.current_timestamp())
+    first = F.min_by(F.struct(*BRONZE_COLUMNS, "seen"), F.struct("kafka_ts", "partition", "offset"))
+    firsts = (rows.groupBy("transaction_id").agg(first.alias("row"), F.min("seen").alias("since"), F.max("seen").alias("now"))
+              .select("row", (F.col("since") < F.col("now")).alias("replaces"), (F.col("row.seen") == F.col("now")).alias("is_new")))
+    letters = dead_letter_rows(decoded).select(F.struct("*").alias("letter"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # one trigger's messages; computing them twice would update the state twice
+        try:
+            write_batch(batch.where("is_new").select(*[f"row.{c}" for c in BRONZE_COLUMNS], "replaces"), batch_id,
+                        paths.sink("deduped_bronze"), "event_date")
+            write_batch(batch.where("letter IS NOT NULL").select("letter.*"), batch_id, paths.sink("dead_letters"))
+        finally:
+            batch.unpersist()
+
+    return (firsts.unionByName(letters, allowMissingColumns=True).writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", paths.checkpoint("deduped_bronze")).trigger(**trigger_options(available_now)).start())
+
+
+def read_deduped_bronze(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Bronze as ``start_deduped_ingest`` wrote it, without rows that a later batch replaced."""
+    bronze = read_sink(spark, paths.sink("deduped_bronze"))
+    newer = bronze.where("replaces").select(F.col("transaction_id").alias("_id"), F.col("batch_id").alias("_batch"))
+    replaced = (F.col("transaction_id") == F.col("_id")) & (F.col("batch_id") < F.col("_batch"))
+    return bronze.join(broadcast_if_small(newer), replaced, "left_anti").drop("replaces", "batch_id")

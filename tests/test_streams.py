@@ -14,7 +14,8 @@ from riskloom.operators import alerts, marts
 from riskloom.operators.deadletters import replay_dead_letters
 from riskloom.operators.monitoring import prediction_rate
 from riskloom.operators.staging import enrich_transactions, stage_transactions
-from riskloom.plans.training import ModelRegistry
+from riskloom.plans.training import ModelRegistry, score_new_payments
+from riskloom.sources import store
 from riskloom.sources.messages import StreamSource, decode_messages
 from riskloom.sources.schemas import MESSAGE_SCHEMA, PREDICTION_SCHEMA
 from riskloom.sources.store import MartStore
@@ -201,3 +202,70 @@ def test_scores_are_logged_once_with_the_promoted_model(spark, small_root, tmp_p
     assert {r[0] for r in again.select("model_version").distinct().collect()} == {"2"}
     log = MartStore(spark, registry.root).table("prediction_log").read()
     assert log.count() == first and log.where("model_version = '1'").count() == first
+
+
+def test_bronze_without_copies_does_not_depend_on_batches(spark, small_root, tmp_path):
+    """The first message of an id stays, also if it arrives in a later micro-batch than its copy."""
+    body = b'{"transaction_id":"%s","user_id":"u","amount":%d,"event_time":1772323200000}'
+    folder = str(tmp_path / "raw")
+    batches = [[(body % (b"a", 2), 5000), (body % (b"b", 1), 10)], [(body % (b"a", 1), 4000), (body % (b"b", 2), 90_000), (b"{", 1)],
+               [(body % (b"a", 3), 4500), (body % (b"c", 0), 1), (body % (b"c", 1), 2)]]
+    for n, batch in enumerate(batches):
+        _messages(spark, batch, 10 * n).write.mode("append").parquet(folder)
+    paths = StreamPaths(str(tmp_path / "out"))
+    for _ in range(2):  # the second run resumes and adds nothing
+        dedupe.start_deduped_ingest(spark, StreamSource(path=folder, max_per_trigger=1), paths, available_now=True).awaitTermination()
+    kept = dedupe.read_deduped_bronze(spark, paths)
+    assert sorted(map(tuple, kept.select("transaction_id", "amount").collect())) == [("a", 1.0), ("b", 1.0), ("c", 1.0)]
+    assert sorted(r[0] for r in ingest.read_sink(spark, paths.sink("dead_letters")).select("offset").collect()) == [12, 21]
+
+    first = F.min_by(F.struct("amount", "event_time", "kafka_ts"), F.struct("kafka_ts", "partition", "offset")).alias("r")
+    decoded = decode_messages(read_table(spark, small_root, "payment_messages"))
+    want = ingest.bronze_rows(decoded, keep=("partition", "offset")).groupBy("transaction_id").agg(first).select("transaction_id", "r.*")
+    _same(streams.dedupe_stream_to_bronze(spark, small_root).select(*want.columns), want)
+
+
+def test_published_letters_complete_bronze(spark, small_root):
+    letters = streams.publish_stream_dead_letters(spark, small_root)
+    messages = read_table(spark, small_root, "payment_messages")
+    assert letters.count() + streams.ingest_payment_stream(spark, small_root).count() == messages.count()
+    origin = letters.select(F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"), "original_key", "original_value")
+    back = origin.join(messages, ["partition", "offset"]).where("original_key <=> key AND original_value <=> value")
+    assert back.count() == letters.count() > 0
+
+
+def test_appends_leave_stored_rows_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MOST_APPENDS", 3)
+    rows = lambda value: spark.createDataFrame([(value,)], "k long")
+    for value in range(8):  # every other append comes from a new writer
+        table = table if value % 2 else MartStore(spark, str(tmp_path)).table("t")
+        before = set((tmp_path / "t").glob("version-*/*.parquet"))
+        table.append(rows(value))
+        assert before <= set((tmp_path / "t").glob("version-*/*.parquet"))
+    assert sorted(r["k"] for r in MartStore(spark, str(tmp_path)).table("t").read().collect()) == list(range(8))
+
+
+def test_weekly_cycles_keep_earlier_predictions(spark, small_root, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path))
+    log = ml.retrain_and_score_weekly(spark, small_root, registry=registry)
+    landed = read_table(spark, small_root, "landed_payments").where("transaction_id IS NOT NULL AND user_id IS NOT NULL")
+    early = landed.where("loaded_at <= TIMESTAMP '2026-03-24 00:00:00Z'").select("transaction_id").distinct()
+    assert log.count() == landed.where("loaded_at <= TIMESTAMP '2026-03-31 00:00:00Z'").select("transaction_id").distinct().count()
+    _same(log.where("model_version = '1'").select("transaction_id"), early)
+    assert registry.promoted_version() == "2"
+    table = MartStore(spark, registry.root).table("prediction_log")
+    again = score_new_payments(landed.where("loaded_at <= TIMESTAMP '2026-03-31 00:00:00Z'"), read_table(spark, small_root, "feature_cache"),
+                               registry, table, "2026-03-31")
+    assert again.count() == log.count()
+
+
+def test_backtest_sees_no_future(spark, small_root, tmp_path):
+    rows = ml.backtest_fraud_model(spark, small_root)
+    cut = dt.date(2026, 3, 22)
+    assert all((r["event_date"] >= cut) == (r["split"] == "test") and 0 <= r["fraud_probability"] <= 1 for r in rows.collect())
+    for name in ("merchants", "fraud_labels"):
+        read_table(spark, small_root, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    read_table(spark, small_root, "landed_payments").where("event_time < 1774310400000").write.parquet(f"{tmp_path}/landed_payments.parquet")
+    shorter = ml.backtest_fraud_model(spark, str(tmp_path))  # without payments from 24 March on
+    columns = ["transaction_id", "split", "features", "is_fraud"]
+    _same(shorter.select(*columns), rows.where("event_date < '2026-03-24'").select(*columns))

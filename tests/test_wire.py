@@ -172,3 +172,11 @@ def test_numbers_are_not_read_from_text(spark):
     frame = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = frame.select(parse_object(F.col("t"), TRANSACTION_SCHEMA_V2).alias("r")).select("r.amount", "r.user_id").collect()
     assert [str(r["amount"]) for r in rows] == ["None", "nan", "None", "2.5", "None"] and rows[3]["user_id"] == "NaN"
+
+
+def test_text_is_not_read_from_numbers_or_objects(spark):
+    texts = ['{"user_id":5,"metadata":{"a":"x","b":1,"c":null,"d":{"e":"f"},"amount":"NaN?"}}', '{"user_id":{"a":1}}',
+             '{"user_id":"{}","metadata":7}', '{"user_id":"5","metadata":{"n":NaN}}']
+    frame = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
+    rows = frame.select(parse_object(F.col("t"), TRANSACTION_SCHEMA_V2).alias("r")).select("r.user_id", "r.metadata").collect()
+    assert [tuple(r) for r in rows] == [(None, {"a": "x", "amount": "NaN?"}), (None, None), ("{}", None), ("5", {})]
