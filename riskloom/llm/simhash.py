@@ -167,8 +167,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
     ``component_id`` is the smallest ``doc_id`` that the row reaches over links,
     itself included. ``first`` marks the row that can stand for its group: the one
-    with that id, and of several the one with the smallest ``row_key``, a hash of id and text. NULL and wordless texts have fingerprint zero and link like
-    any other. Repeated rows stay; rows without ``doc_id`` take part, and a
+    with that id, and of several the one with the smallest ``row_key``, a hash of id
+    and text. NULL and wordless texts have fingerprint zero and link like any
+    other. Repeated rows stay; rows without ``doc_id`` take part, and a
     group of such rows alone has a NULL ``component_id``. Other columns are
     ignored; an empty table gives an empty result.
     """
