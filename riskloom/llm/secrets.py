@@ -3,8 +3,8 @@
 A text is scanned as it is. Then a worklist unwraps what is encoded in it: percent
 escapes, Unicode escapes, Base64 and compressed data, one inside the other in
 any order. Each new layer is scanned, and its findings are traced back to the
-characters of the original text that carry them. A layer seen before is not
-opened again, so the work always ends.
+characters of the original text that carry them. A layer seen before at the same
+place is not opened again, so the work always ends.
 """
 
 from __future__ import annotations
@@ -126,14 +126,17 @@ def scan_text(text: str | None, most_unpacked: int = 1 << 26) -> tuple[list, lis
     plain = sorted(findings(text))
     if not (_PERCENT.search(text) or _UNICODE.search(text) or _BASE64.search(text)):
         return plain, plain
-    place, found, seen = np.arange(len(text) + 1), set(plain), {sha256(text.encode()).digest()}
+    place, found, seen = np.arange(len(text) + 1), set(plain), {(sha256(text.encode()).digest(), 0, len(text))}
     work = [Layer(text, place[:-1], place[1:])]
     while work:
         layer = work.pop()
         inner = [_replaced(layer, _PERCENT, _percent), _replaced(layer, _UNICODE, _unicode),
                  *_base64(layer, most_unpacked)]
         for new in inner:
-            if new is None or (mark := sha256(new.text.encode("utf-8", "replace")).digest()) in seen:
+            if new is None:
+                continue
+            mark = sha256(new.text.encode("utf-8", "replace")).digest(), int(new.start[0]), int(new.end[-1])
+            if mark in seen:
                 continue
             seen.add(mark)
             work.append(new)

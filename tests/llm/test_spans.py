@@ -105,6 +105,13 @@ def test_percent_escapes_map_exactly():
     assert [text[a:b] for a, _, b in found] == ["%70assword%3Dhunter22"]
 
 
+def test_repeated_encoded_secret_is_found_at_every_place():
+    hidden = base64.b64encode(b"password=hunter22hunter22").decode().rstrip("=")
+    text = f"a {hidden}\nb {hidden}\n"
+    _, found = secrets.scan_text(text)
+    assert [text[a:b] for a, _, b in found] == [hidden] * 2
+
+
 def test_find_secrets_keeps_rows_and_ids(spark):
     big = 2**60 + 1
     docs = spark.createDataFrame([(big, None, 1), (None, "AKIA" + "B" * 16, 2), (big, "", 3)], "doc_id long, text string, spans int")
