@@ -1,8 +1,9 @@
 """Main text of web pages, with what a site repeats on its pages removed.
 
 Every container element of a page is hashed with all it holds. Spark counts
-these hashes per host; containers that recur on many pages of a host belong to
-the site's template and are deleted. Menus, forms, comments and the like also go
+these hashes per host; containers that recur beside many different main texts of a
+host belong to the site's template and are deleted. Copies of one article count
+once, so its own parts stay. Menus, forms, comments and the like also go
 by their tags and class names.
 """
 
@@ -134,11 +135,12 @@ def main_text(page: PageParser, template: Collection[int] = ()) -> str:
 def template_containers(hashes: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """``host`` and ``hash`` of containers on at least ``min_pages`` pages and that share of the host's.
 
-    ``hashes`` has one row a page: ``host`` and ``containers``, an array without repeats.
+    ``hashes`` has one row a page: ``host``, ``main``, a hash of its main text, and
+    ``containers``, an array. Pages of a host with the same main text count as one.
     """
-    pages = hashes.groupBy("host").agg((F.count(F.lit(1)) * min_share).alias("least"))
-    counts = (hashes.select("host", F.explode("containers").alias("hash")).groupBy("host", "hash")
-              .agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages))
+    pages = hashes.groupBy("host").agg((F.count_distinct("main") * min_share).alias("least"))
+    counts = (hashes.select("host", "main", F.explode("containers").alias("hash")).groupBy("host", "hash")
+              .agg(F.count_distinct("main").alias("pages")).where(F.col("pages") >= min_pages))
     return counts.join(pages, "host").where("pages >= least").select("host", "hash")
 
 
@@ -152,18 +154,19 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
     host, _ = split_url(F.col("url"))
     pages = pages.select("page_id", "url", "html", host.alias("host")).withColumn("page_key", F.xxhash64("host", "html"))
 
-    def hashed(pages: list[str | None]) -> tuple[list, list]:
-        found, inside = [], []
+    def hashed(pages: list[str | None]) -> tuple[list, list, list]:
+        main, found, inside = [], [], []
         for page in map(parse_page, pages):
             marked = any(p[3] for p in page.pieces)
+            main.append(xxhash.xxh64_intdigest(main_text(page)) - (1 << 63))
             found.append(sorted({h for h, _, _ in page.containers}))
             # Containers outside the marked article have no say in the text.
             inside.append(sorted({h for h, a, b in page.containers
                                   if any(not p[2] and p[3] == marked for p in page.pieces[a:b])}))
-        return found, inside
+        return main, found, inside
 
     marks = stored(with_computed(pages.select("host", "page_key", "html"), ["html"],
-                                 "containers array<bigint>, inside array<bigint>", lambda: hashed).drop("html"),
+                                 "main bigint, containers array<bigint>, inside array<bigint>", lambda: hashed).drop("html"),
                    "html-containers")
     template = template_containers(marks, min_pages, min_share)
     drops = stored(marks.select("host", "page_key", F.explode("inside").alias("hash")).distinct()

@@ -120,6 +120,16 @@ def test_template_is_removed_per_host(spark):
         [(i, f"Own {i}") for i in range(12)] + [(20, "Everywhere")] * 2 + [(21, ""), (-1, "plain")])
 
 
+def test_copies_of_an_article_keep_its_parts(spark):
+    article = "<h1>Title</h1><div>First part</div><ul><li>Second part</li></ul>"
+    rows = [(i, f"http://a.org/{i}", page(f"<nav>{i}</nav><article>{article}</article>")) for i in range(15)]
+    rows += [(i, f"http://b.org/{i}", page(f"<nav>{i}</nav><div>{article}</div>")) for i in range(15, 30)]
+    rows += [(i, f"http://a.org/{i}", page(f"<article><p>Own {i}</p><div>Join us</div></article>")) for i in range(30, 45)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {
+        i: "Title First part Second part" if i < 30 else f"Own {i}" for i in range(45)}
+
+
 def test_url_rules(spark):
     def plain(url):
         rest = url.split("://", 1)[1] if url and "://" in url else ""
