@@ -4,12 +4,11 @@ Every container element of a page is hashed with all it holds. Spark counts
 these hashes per host; containers that recur beside many different main texts of a
 host belong to the site's template and are deleted. Copies of one article count
 once, so its own parts stay. Menus, forms, comments and the like also go
-by their tags and class names.
+by their tags and class names, but no name hides a page's article.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 from html.parser import HTMLParser
 
@@ -26,37 +25,40 @@ UNSEEN = frozenset("head title script style template noscript svg math iframe ob
 CONTAINERS = frozenset("div section ul ol dl table aside nav header footer form figure details".split())
 BLOCKS = CONTAINERS | frozenset("html body main article p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre "
                                 "address figcaption summary legend fieldset option hr".split())
-# Words in class names, ids and roles of what isn't the page's own text.
-SIDE_WORDS = frozenset(
+# Class names, ids and roles of what isn't the page's own text.
+SIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies copyright dialog disqus footer masthead menu modal nav navbar navigation "
     "newsletter notice notices overlay pagination paywall popup promo promoted promotion related replies reply "
     "respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
-_WORD = re.compile(r"[a-z]+")
+# How far a piece of text is hidden: not, as an article within a side part, by the name of a side part, or by a tag.
+SEEN, SIDE_ARTICLE, SIDE, UNSEEN_TAG = range(4)
 
 
 class _Open:
     """An element that isn't closed yet."""
 
-    __slots__ = ("first", "holds_main", "main", "tag", "unseen")
+    __slots__ = ("article", "first", "hidden", "holds_main", "main", "tag")
 
-    def __init__(self, tag: str, first: int, unseen: bool, main: bool) -> None:
-        self.tag, self.first, self.unseen, self.main, self.holds_main = tag, first, unseen, main, False
+    def __init__(self, tag: str, first: int, hidden: int, main: bool, article: bool) -> None:
+        self.tag, self.first, self.hidden, self.main, self.article, self.holds_main = tag, first, hidden, main, article, False
 
 
 class PageParser(HTMLParser):
     """Splits a page into pieces of text and hashes its containers.
 
-    ``pieces`` holds (text, block, unseen, main); ``containers`` holds (hash, first
-    piece, end). Tags left open are closed by the end of their parent.
+    ``pieces`` holds (text, block, hidden, main); ``containers`` holds (hash, first
+    piece, end). Tags left open are closed by the end of their parent. An article
+    within a side part, such as a comment, is hidden only if another one stands outside.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.pieces: list[tuple[str, int, bool, bool]] = []
+        self.pieces: list[tuple[str, int, int, bool]] = []
         self.containers: list[tuple[int, int, int]] = []
         self.open: list[_Open] = []
         self.block = 0
+        self.has_article = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -71,17 +73,21 @@ class PageParser(HTMLParser):
                 self.handle_data(" ")
             return
         above = self.open[-1] if self.open else None
-        unseen, main = (above.unseen, above.main) if above else (False, False)
-        if not unseen:
-            unseen = tag in UNSEEN or (tag == "header" and not main)
-            if not unseen and tag not in ("html", "body"):
-                names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-                unseen = bool(names) and not SIDE_WORDS.isdisjoint(_WORD.findall(names))
-        if tag in ("article", "main") and not unseen:
-            main = True
+        hidden, main, article = (above.hidden, above.main, above.article) if above else (SEEN, False, False)
+        marks_main = tag in ("article", "main")
+        if tag in UNSEEN or (tag == "header" and not main):
+            hidden = UNSEEN_TAG
+        elif marks_main and hidden == SIDE:
+            hidden = SEEN if tag == "main" else SIDE_ARTICLE
+        elif hidden < SIDE and not marks_main and tag not in ("html", "body"):
+            names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
+            if names and not SIDE_NAMES.isdisjoint(names.split()):
+                hidden = SIDE
+        if marks_main and hidden < SIDE:
+            main, article = True, article or tag == "article"
             for element in self.open:
                 element.holds_main = True
-        self.open.append(_Open(tag, len(self.pieces), unseen, main))
+        self.open.append(_Open(tag, len(self.pieces), hidden, main, article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -102,8 +108,19 @@ class PageParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        top = self.open[-1] if self.open else None
-        self.pieces.append((data, self.block, top is not None and top.unseen, top is not None and top.main))
+        if not self.open:
+            self.pieces.append((data, self.block, SEEN, False))
+            return
+        top = self.open[-1]
+        self.pieces.append((data, self.block, top.hidden, top.main))
+        if top.article and top.hidden == SEEN and not data.isspace():
+            self.has_article = True
+
+    def close(self) -> None:
+        super().close()
+        if not self.has_article:
+            self.pieces = [(data, block, SEEN if hidden == SIDE_ARTICLE else hidden, main)
+                           for data, block, hidden, main in self.pieces]
 
 
 def parse_page(html: str | None) -> PageParser:

@@ -112,6 +112,16 @@ def test_main_text():
     assert text("plain &lt;text&gt; only") == "plain <text> only"
 
 
+@pytest.mark.parametrize("body", [
+    "<div class='content has-sidebar'><article>Own text</article></div>", "<div class='no-sidebar'>Own text</div>",
+    "<article class='post category-social tag-search'>Own text</article>", "<main id=search class=social>Own text</main>",
+    "<div class='page sidebar'><article>Own text<div class=share>x</div></article></div>",
+    "<main><div class=widget><article>Own text</article></div></main>", "<div class=promo><main>Own text</main></div>",
+    "<article>Own text</article><div class=comments><article>me too</article></div>"])
+def test_names_do_not_hide_the_article(body):
+    assert html_text.main_text(html_text.parse_page(page(body + "<div class='ad wide'>buy</div>"))) == "Own text"
+
+
 def test_template_is_removed_per_host(spark):
     rows = [(i, f"http://a.org/{i}", page(f"<div>Everywhere</div><div>Own {i}</div>")) for i in range(12)]
     rows += [(20, "http://b.org/", page("<div>Everywhere</div>")), (21, None, None), (None, "x", "plain"), (20, "http://b.org/", page("<div>Everywhere</div>"))]
