@@ -10,11 +10,11 @@ place is not opened again, so the work always ends.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,13 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# How gzip and zlib streams begin, as bytes and as characters.
+_PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+_PACKED_TEXT = re.compile("\x1f\x8b|x[\x01\x9c\xda]")
+# JSON writes some bytes of a packed stream this way, beside Unicode escapes.
+_SHORT = re.compile(r"""\\["\\/bfnrt]""")
+_SHORT_MEANS = dict(zip('"\\/bfnrt', '"\\/\b\f\n\r\t', strict=True))
+_BLOCK, _LEAST_STEP = 1 << 14, 1 << 21
 
 
 class Layer(NamedTuple):
@@ -43,7 +50,7 @@ class Layer(NamedTuple):
 
 def findings(text: str) -> Iterator[tuple[int, int, int]]:
     """Start, kind number and end of each secret written openly in ``text``."""
-    for m in _ASSIGN.finditer(text.encode().lower().decode()):
+    for m in _ASSIGN.finditer(text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")):
         if m.end() - m.start(1) >= 6:
             yield m.start(), 0, m.end()
     for kind, pattern in ((1, _ACCESS), (2, _HEX)):
@@ -51,8 +58,8 @@ def findings(text: str) -> Iterator[tuple[int, int, int]]:
             yield m.start(), kind, m.end()
 
 
-def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], tuple[str, list[int]]]) -> Layer | None:
-    """The layer with every match decoded, or None without a match."""
+def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], tuple[str, np.ndarray | list[int]]]) -> Iterator[Layer]:
+    """The layer with every match decoded; nothing without a match."""
     text, start, end, at = [], [], [], 0
     for m in pattern.finditer(layer.text):
         plain, widths = decode(m[0])
@@ -61,20 +68,28 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[str], tuple[s
         start += [layer.start[at:m.start()], layer.start[stops - np.array(widths)]]
         end += [layer.end[at:m.start()], layer.end[stops - 1]]
         at = m.end()
-    if not at:
-        return None
-    return Layer("".join([*text, layer.text[at:]]), np.concatenate([*start, layer.start[at:]]),
-                 np.concatenate([*end, layer.end[at:]]))
+    if at:
+        yield Layer("".join([*text, layer.text[at:]]), np.concatenate([*start, layer.start[at:]]),
+                    np.concatenate([*end, layer.end[at:]]))
 
 
-def _percent(run: str) -> tuple[str, list[int]]:
+def _as_text(data: bytes) -> tuple[str, np.ndarray]:
+    """Decoded bytes and how many bytes each character takes.
+
+    A byte that isn't UTF-8 becomes a lone surrogate, so the text still holds all bytes.
+    """
+    text = data.decode("utf-8", "surrogateescape")
+    if len(text) == len(data):
+        return text, np.ones(len(data), dtype=np.int64)
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    widths = np.searchsorted([0x80, 0x800, 0x10000], codes, side="right") + 1
+    return text, np.where((codes >= 0xDC80) & (codes <= 0xDCFF), 1, widths)
+
+
+def _percent(run: str) -> tuple[str, np.ndarray]:
     """Characters of an escaped run and how many characters of it each takes."""
-    data = bytes.fromhex(run.replace("%", ""))
-    try:
-        plain = data.decode()
-        return plain, [3 * len(c.encode()) for c in plain]
-    except UnicodeDecodeError:
-        return data.decode("latin-1"), [3] * len(data)
+    text, widths = _as_text(bytes.fromhex(run.replace("%", "")))
+    return text, 3 * widths
 
 
 def _unicode(run: str) -> tuple[str, list[int]]:
@@ -84,63 +99,104 @@ def _unicode(run: str) -> tuple[str, list[int]]:
     return (plain, widths) if sum(widths) == len(run) else ("?" * (len(run) // 6), [6] * (len(run) // 6))
 
 
-def _inflated(data: bytes, most: int) -> bytes:
-    """``data`` unpacked if it is a gzip or zlib stream, at most ``most`` bytes; else as it is."""
-    if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] != 0x78 or (data[0] * 256 + data[1]) % 31):
-        return data
-    try:
-        return zlib.decompressobj(47).decompress(data, most)
-    except zlib.error:
-        return data
+def _inflated(data: memoryview) -> Iterator[tuple[bytes, int]]:
+    """Blocks of what the stream at the start of ``data`` holds, and how many bytes were read so far.
+
+    A damaged or cut stream is read as far as it goes.
+    """
+    stream = zlib.decompressobj(47)
+    for at in range(0, len(data), _BLOCK):
+        rest = data[at:at + _BLOCK]
+        upto = at + len(rest)
+        try:
+            while block := stream.decompress(rest, _BLOCK):
+                rest = stream.unconsumed_tail
+                yield block, upto - len(rest) - len(stream.unused_data)
+        except zlib.error:
+            return
+        if stream.eof:
+            yield b"", upto - len(stream.unused_data)
+            return
+
+
+def _steps(blocks: Iterator[tuple[bytes, int]], size: int) -> Iterator[bytes]:
+    """The blocks joined to parts of about ``size`` bytes."""
+    part = bytearray()
+    for block, _ in blocks:
+        part += block
+        if len(part) >= size:
+            yield bytes(part)
+            part.clear()
+    yield bytes(part)
+
+
+def _unpacked(layer: Layer) -> Iterator[Layer]:
+    """Layers for the gzip and zlib streams in the layer's bytes, wherever they begin.
+
+    A large stream comes in pieces, each sharing half with the next. That half is at least
+    as long as the packed stream, so what is packed once more inside fits a piece.
+    """
+    readings = [layer.text.encode("utf-8", "surrogateescape")]
+    if _PACKED_TEXT.search(layer.text):  # Unicode escapes give each byte as a character
+        readings.append(layer.text.encode("latin-1", "replace"))
+    for data in readings:
+        at, stops = 0, None
+        while m := _PACKED.search(data, at):
+            packed = memoryview(data)[m.start():]
+            size = used = 0
+            for block, used in _inflated(packed):
+                size += len(block)
+            at = m.start() + max(used, 1)
+            if not size:
+                continue
+            if stops is None:
+                stops = np.arange(1, len(data) + 1) if len(data) == len(layer.text) else np.cumsum(_as_text(data)[1])
+            first, last = np.searchsorted(stops, [m.start(), at - 1], side="right")
+            for a, b in pairwise(chain(_steps(_inflated(packed), max(used, _LEAST_STEP)), [b""])):
+                if text := _as_text(a + b)[0]:
+                    yield Layer(text, np.broadcast_to(layer.start[first], len(text)), np.broadcast_to(layer.end[last], len(text)))
 
 
-def _base64(layer: Layer, most: int) -> Iterator[Layer]:
-    """A layer for each Base64 run that holds readable text, compressed or not."""
+def _base64(layer: Layer) -> Iterator[Layer]:
+    """A layer for each Base64 run."""
     for m in _BASE64.finditer(layer.text):
         run = m[0].rstrip("=").translate({45: "+", 95: "/"})
         if len(run) % 4 == 1:
             continue
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-            plain = _inflated(data, most)
-            text = plain.decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if not text or sum(c.isprintable() or c.isspace() for c in text) < len(text):
-            continue
-        place = np.arange(len(text) + 1)
-        if plain is data and len(data) == len(text):  # three bytes take four characters
-            first, last = place[:-1] * 4 // 3, np.minimum(-(-place[1:] * 4 // 3), len(run)) - 1
-        else:
-            first, last = np.zeros(len(text), dtype=np.int64), np.full(len(text), m.end() - m.start() - 1)
+        text, widths = _as_text(base64.b64decode(run + "=" * (-len(run) % 4)))
+        stops = np.cumsum(widths)  # three bytes take four characters
+        first, last = (stops - widths) * 4 // 3, np.minimum(-(-stops * 4 // 3), len(run)) - 1
         yield Layer(text, layer.start[m.start() + first], layer.end[m.start() + last])
 
 
-def scan_text(text: str | None, most_unpacked: int = 1 << 26) -> tuple[list, list]:
-    """Secrets written openly, and all secrets; both as sorted (start, kind number, end).
+def _opened(layer: Layer) -> Iterator[Layer]:
+    """What each decoder makes of a layer."""
+    yield from _replaced(layer, _PERCENT, _percent)
+    yield from _replaced(layer, _UNICODE, _unicode)
+    if _PACKED_TEXT.search(layer.text):
+        yield from _replaced(layer, _SHORT, lambda escape: (_SHORT_MEANS[escape[1]], [2]))
+    yield from _base64(layer)
+    yield from _unpacked(layer)
 
-    ``most_unpacked`` bounds the bytes read from one compressed run, as a guard
-    against archives made to exhaust memory.
-    """
+
+def scan_text(text: str | None) -> tuple[list, list]:
+    """Secrets written openly, and all secrets; both as sorted (start, kind number, end)."""
     text = text or ""
     plain = sorted(findings(text))
-    if not (_PERCENT.search(text) or _UNICODE.search(text) or _BASE64.search(text)):
+    if not any(p.search(text) for p in (_PERCENT, _UNICODE, _BASE64, _PACKED_TEXT)):
         return plain, plain
     place, found, seen = np.arange(len(text) + 1), set(plain), {(sha256(text.encode()).digest(), 0, len(text))}
-    work = [Layer(text, place[:-1], place[1:])]
+    work = [_opened(Layer(text, place[:-1], place[1:]))]
     while work:
-        layer = work.pop()
-        inner = [_replaced(layer, _PERCENT, _percent), _replaced(layer, _UNICODE, _unicode),
-                 *_base64(layer, most_unpacked)]
-        for new in inner:
-            if new is None:
-                continue
-            mark = sha256(new.text.encode("utf-8", "replace")).digest(), int(new.start[0]), int(new.end[-1])
-            if mark in seen:
-                continue
+        new = next(work[-1], None)
+        if new is None:
+            work.pop()
+            continue
+        mark = sha256(new.text.encode("utf-8", "surrogatepass")).digest(), int(new.start[0]), int(new.end[-1])
+        if mark not in seen:
             seen.add(mark)
-            work.append(new)
             found.update((int(new.start[a]), kind, int(new.end[b - 1])) for a, kind, b in findings(new.text))
+            work.append(_opened(new))
     return plain, sorted(found)
 
 

@@ -7,7 +7,10 @@ from __future__ import annotations
 
 import base64
 import gzip
+import json
+import random
 import re
+import zlib
 from urllib.parse import quote
 
 import pytest
@@ -112,6 +115,26 @@ def test_repeated_encoded_secret_is_found_at_every_place():
     assert [text[a:b] for a, _, b in found] == [hidden] * 2
 
 
+@pytest.mark.parametrize("wrap", [
+    lambda s: base64.b64encode(gzip.compress(gzip.compress(s))).decode(), lambda s: quote(gzip.compress(s), safe=""),
+    lambda s: quote(zlib.compress(zlib.compress(s))), lambda s: "".join(f"\\u{b:04x}" for b in gzip.compress(s)),
+    lambda s: json.dumps(gzip.compress(s).decode("latin-1")),
+    lambda s: base64.b64encode(b"head" + zlib.compress(quote(gzip.compress(s)).encode()) + b"tail").decode()])
+def test_packed_secret_is_found_under_any_layer(wrap):
+    hidden = wrap(b"say password=hunter22hunter22 ")
+    text = f"ab {hidden} end"
+    _, found = secrets.scan_text(text)
+    assert found and all(n == 0 and 3 <= a < b <= 3 + len(hidden) for a, n, b in found)
+
+
+def test_large_packed_stream_is_read_to_its_end():
+    draw = random.Random(0)
+    noise = "é".encode() * (36 << 20)
+    inner = gzip.compress(draw.randbytes(100_000) + b" password=hunter22hunter22")
+    hidden = base64.b64encode(gzip.compress(noise + inner, 1)).decode().rstrip("=")
+    assert (0, 0, len(hidden)) in secrets.scan_text(hidden)[1]
+
+
 def test_find_secrets_keeps_rows_and_ids(spark):
     big = 2**60 + 1
     docs = spark.createDataFrame([(big, None, 1), (None, "AKIA" + "B" * 16, 2), (big, "", 3)], "doc_id long, text string, spans int")
