@@ -158,15 +158,22 @@ def _unpacked(layer: Layer) -> Iterator[Layer]:
 
 
 def _base64(layer: Layer) -> Iterator[Layer]:
-    """A layer for each Base64 run."""
+    """Layers for each Base64 run, read from each of its first four characters.
+
+    What stands before the encoded text, such as the path of a URL, can belong to
+    the run. One of the four readings is in step with the encoded text all the same.
+    """
     for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").translate({45: "+", 95: "/"})
-        if len(run) % 4 == 1:
-            continue
-        text, widths = _as_text(base64.b64decode(run + "=" * (-len(run) % 4)))
-        stops = np.cumsum(widths)  # three bytes take four characters
-        first, last = (stops - widths) * 4 // 3, np.minimum(-(-stops * 4 // 3), len(run)) - 1
-        yield Layer(text, layer.start[m.start() + first], layer.end[m.start() + last])
+        whole = m[0].rstrip("=").translate({45: "+", 95: "/"})
+        for skipped in range(4):
+            run = whole[skipped:]
+            if len(run) % 4 == 1:  # a single character is less than a byte
+                run = run[:-1]
+            text, widths = _as_text(base64.b64decode(run + "=" * (-len(run) % 4)))
+            stops = np.cumsum(widths)  # three bytes take four characters
+            first, last = (stops - widths) * 4 // 3, np.minimum(-(-stops * 4 // 3), len(run)) - 1
+            begin = m.start() + skipped
+            yield Layer(text, layer.start[begin + first], layer.end[begin + last])
 
 
 def _opened(layer: Layer) -> Iterator[Layer]:

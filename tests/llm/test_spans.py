@@ -135,6 +135,17 @@ def test_large_packed_stream_is_read_to_its_end():
     assert (0, 0, len(hidden)) in secrets.scan_text(hidden)[1]
 
 
+@pytest.mark.parametrize("before", ["", "https://h.example/data/", "a/", "ab-", "abc_", "id_1234/"])
+@pytest.mark.parametrize("after", ["", "/next", "-x", "_yz"])
+@pytest.mark.parametrize("secret", [b"password=hunter22hunter22;", b"\xe9\x00\xff password=hunter22hunter22 \xe9"])
+def test_base64_secret_is_found_beside_other_characters(before, after, secret):
+    hidden = base64.urlsafe_b64encode(secret).decode().rstrip("=")
+    text = f"{before}{hidden}{after}"
+    (start, kind, end), = secrets.scan_text(text)[1]
+    at = len(before) + secret.index(b"password") * 4 // 3
+    assert (start, kind, end) == (at, 0, at + len("password=hunter22hunter22") * 4 // 3 + 1)
+
+
 def test_find_secrets_keeps_rows_and_ids(spark):
     big = 2**60 + 1
     docs = spark.createDataFrame([(big, None, 1), (None, "AKIA" + "B" * 16, 2), (big, "", 3)], "doc_id long, text string, spans int")
