@@ -32,23 +32,27 @@ def start_dedupe(messages: DataFrame, paths: StreamPaths, available_now: bool =
                  lateness: int = LATENESS_SECONDS) -> StreamingQuery:
     """Write each transaction's first delivery; late messages are kept unless they are copies.
 
-    Every micro-batch is compared with what earlier ones wrote for the same
-    stretch of broker time, so no state has to be kept and none expires.
+    Every micro-batch is compared with the deliveries of earlier ones in the same
+    stretch of broker time, dropped copies included, as within a micro-batch. Their
+    times are written beside the rows, so no state has to be kept and none expires.
     """
-    path = paths.sink("deduped")
+    path, seen_path = paths.sink("deduped"), paths.sink("deduped_deliveries")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = first_deliveries(decode_messages(batch), lateness)
+        decoded = decode_messages(batch)
+        seen = decoded.filter("readable AND transaction_id IS NOT NULL").select("transaction_id", "kafka_ts")
+        write_batch(seen, batch_id, seen_path)
+        rows = first_deliveries(decoded, lateness)
         span = rows.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
         if batch_id and span[0] is not None:
             margin = F.make_dt_interval(secs=F.lit(lateness))
-            written = (spark.read.schema(rows.withColumn("batch_id", F.lit(0)).schema).parquet(path)
-                       .where((F.col("batch_id") < batch_id) & F.col("transaction_id").isNotNull()
+            earlier = (spark.read.schema(seen.withColumn("batch_id", F.lit(0)).schema).parquet(seen_path)
+                       .where((F.col("batch_id") < batch_id)
                               & F.col("kafka_ts").between(F.lit(span[0]) - margin, F.lit(span[1]) + margin))
                        .select(F.col("transaction_id").alias("_id"), F.col("kafka_ts").alias("_at")))
             apart = F.abs(F.unix_micros("kafka_ts") - F.unix_micros("_at"))
-            rows = rows.join(written, (F.col("transaction_id") == F.col("_id")) & (apart <= lateness * 1_000_000), "left_anti")
+            rows = rows.join(earlier, (F.col("transaction_id") == F.col("_id")) & (apart <= lateness * 1_000_000), "left_anti")
         write_batch(rows, batch_id, path)
 
     return (messages.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint("deduped"))

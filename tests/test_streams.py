@@ -150,6 +150,19 @@ def test_copies_are_dropped_and_late_messages_kept(spark, small_root, tmp_path):
     assert deduped.count() <= readable.count()
 
 
+@pytest.mark.parametrize("sizes", [(3,), (2, 1), (1, 1, 1)])
+def test_copies_are_dropped_alike_however_batches_fall(spark, tmp_path, sizes):
+    messages = [(b'{"transaction_id":"a"}', 60 * minute) for minute in (0, 8, 16)]
+    at = 0
+    for size in sizes:
+        _messages(spark, messages[at:at + size], at).coalesce(1).write.mode("append").parquet(str(tmp_path / "raw"))
+        at += size
+    paths = StreamPaths(str(tmp_path / "out"))
+    stream = StreamSource(path=str(tmp_path / "raw"), max_per_trigger=1).read(spark)
+    dedupe.start_dedupe(stream, paths, available_now=True).awaitTermination()
+    assert [r["offset"] for r in ingest.read_sink(spark, paths.sink("deduped")).collect()] == [0]
+
+
 def test_streams_read_tables_of_part_files(spark, small_root, tmp_path):
     read_table(spark, small_root, "payment_messages").repartition(3).write.parquet(str(tmp_path / "payment_messages.parquet"))
     columns = ["transaction_id", "amount", "event_time", "kafka_ts", "event_date"]
