@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
-    edit_fingerprint, exact_dedup, html_text, mixing, packing, pii, secrets, simhash, toxicity, url_rules,
+    edit_fingerprint, exact_dedup, html_text, line_dedup, mixing, packing, pii, secrets, simhash, toxicity, url_rules,
+    whitening,
 )
 from riskloom.llm.common import in_few_files
 from riskloom.sources.tables import read_table
@@ -88,3 +89,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the document that stays in its place."""
     return exact_dedup.exact_duplicates(read_table(spark, root, "documents")).drop("row_key")
+
+
+def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without lines that stand in later ones: line counts and a digest of what stays."""
+    cut = line_dedup.drop_repeated_lines(read_table(spark, root, "documents"))
+    return in_few_files(cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    found = whitening.whitened_components(read_table(spark, root, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
