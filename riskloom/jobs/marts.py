@@ -133,6 +133,11 @@ def rolling_user_amounts(spark: SparkSession, root: str, days: int = 1) -> DataF
     return velocity.rolling_user_amounts(common.enriched(spark, root), days)
 
 
+def payment_time_features(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Per payment, its user's velocity features at that moment."""
+    return velocity.payment_time_features(common.staged(spark, root), days)
+
+
 def daily_feature_backfill(spark: SparkSession, root: str, first_date="2026-03-02",
                            last_date="2026-03-31", days: int = 30) -> DataFrame:
     """Point-in-time velocity for every as-of midnight of the month."""

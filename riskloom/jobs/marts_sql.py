@@ -193,6 +193,15 @@ FROM base
 WINDOW w AS (PARTITION BY user_id ORDER BY event_at
              RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND CURRENT ROW)"""
 
+PAYMENT_TIME_FEATURES_SQL = f"""WITH {ENRICHED_CTE},
+base AS (SELECT row_number() OVER () AS n, * FROM enriched WHERE user_id IS NOT NULL AND event_at IS NOT NULL),
+features AS (
+    SELECT p.n,{_velocity_aggs('e.')}
+    FROM base p JOIN base e ON e.user_id = p.user_id AND e.event_at BETWEEN p.event_at - INTERVAL 30 DAY AND p.event_at
+    GROUP BY p.n)
+SELECT b.transaction_id, b.user_id, b.event_at, b.amount, f.* EXCLUDE (n, last_tx_at)
+FROM base b JOIN features f USING (n)"""
+
 DAILY_FEATURE_BACKFILL_SQL = f"""WITH {ENRICHED_CTE},
 days AS (SELECT CAST(d AS DATE) AS as_of_date
          FROM range(DATE '2026-03-02', DATE '2026-04-01', INTERVAL 1 DAY) t(d))
