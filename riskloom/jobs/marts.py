@@ -52,7 +52,7 @@ def fraud_features_mart(spark: SparkSession, root: str, as_of=AS_OF, days: int =
     features = common.feature_mart(spark, root, as_of, days)
     if table.exists():
         features = marts.changed_since(features, table.read())
-    return table.upsert(features, "user_id")
+    return table.upsert(features)
 
 
 def changed_users_since(spark: SparkSession, root: str, as_of=AS_OF,
@@ -67,21 +67,20 @@ def _stored_mart_and_slice(spark: SparkSession, root: str, as_of, previous,
                            query=lambda features: features) -> tuple[StoredTable, DataFrame]:
     """The mart of the ``previous`` refresh, stored as ``query`` shapes it, and the changed users' new rows.
 
-    Both are built once: the slice is filtered by the refresh time read back from
-    the stored mart, and is itself stored because a merge reads it twice.
+    The slice is filtered by the refresh time read back from the stored mart.
     """
     enriched = common.enriched(spark, root)
     table = MartStore(spark, run_dir(spark, "marts")).table("fraud_features")
-    before = table.replace(query(marts.fraud_features(enriched, previous)), "create")
+    before = table.create(query(marts.fraud_features(enriched, previous)))
     changed = marts.changed_since(marts.fraud_features(enriched, as_of), before)
-    return table, StoredTable(spark, run_dir(spark, "slices")).replace(changed)
+    return table, changed
 
 
 def upsert_mart_rows(spark: SparkSession, root: str, as_of=AS_OF,
                      previous=PREVIOUS_REFRESH) -> DataFrame:
     """Merge the refreshed slice into the stored mart by user_id, through the store."""
     table, changed = _stored_mart_and_slice(spark, root, as_of, previous)
-    return table.upsert(changed, "user_id")
+    return table.upsert(changed)
 
 
 def append_mart_rows(spark: SparkSession, root: str, as_of=AS_OF,
@@ -95,8 +94,7 @@ def sync_mart_columns(spark: SparkSession, root: str, as_of=AS_OF,
                       previous=PREVIOUS_REFRESH) -> DataFrame:
     """Align the stored risk mart with the feature query's columns, then merge the slice."""
     table, changed = _stored_mart_and_slice(spark, root, as_of, previous, marts.user_risk_profiles)
-    aligned = marts.align_columns(table.read(), changed.schema)
-    return table.replace(marts.upsert_rows(aligned, changed, "user_id"), "sync")
+    return table.upsert(changed)
 
 
 def hourly_metrics_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +104,7 @@ def hourly_metrics_frame(spark: SparkSession, root: str) -> DataFrame:
 def hourly_metrics(spark: SparkSession, root: str, store: MartStore | None = None) -> DataFrame:
     """Hourly metrics over all history, stored keyed by hour_bucket."""
     store = store or MartStore(spark, run_dir(spark, "marts"))
-    return store.table("hourly_metrics").upsert(hourly_metrics_frame(spark, root), "hour_bucket")
+    return store.table("hourly_metrics").upsert(hourly_metrics_frame(spark, root))
 
 
 def latest_hours(spark: SparkSession, root: str, n: int = 24) -> DataFrame:

@@ -20,8 +20,8 @@ from riskloom.plans.training import ModelRegistry, backtest, score_new_payments,
 from riskloom.session import run_dir
 from riskloom.sources.bronze import bronze_as_of, first_landing
 from riskloom.sources.schemas import FEATURE_NAMES
-from riskloom.sources.store import MartStore, StoredTable
-from riskloom.sources.tables import read_table
+from riskloom.sources.store import MartStore
+from riskloom.sources.tables import read_table, write_once
 
 
 def _vectors(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -33,7 +33,7 @@ def feature_snapshot(spark: SparkSession, root: str, as_of=AS_OF, ttl: int = fea
     """The online snapshot of the feature mart, stored keyed by cache key."""
     store = store or MartStore(spark, run_dir(spark, "snapshots"))
     snapshot = feat.feature_snapshot(common.feature_mart(spark, root, as_of), as_of, ttl)
-    return store.table("feature_snapshot").upsert(snapshot, "cache_key")
+    return store.table("feature_snapshot").upsert(snapshot)
 
 
 def parse_feature_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +64,7 @@ def heuristic_fraud_labels(spark: SparkSession, root: str, seed: int = 42) -> Da
 
 def _kept(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` stored once: a training run reads them many times."""
-    return StoredTable(rows.sparkSession, run_dir(rows.sparkSession, purpose)).replace(rows)
+    return write_once(rows, run_dir(rows.sparkSession, purpose))
 
 
 def _heuristic_rows(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -130,7 +130,7 @@ def score_payments_batch(spark: SparkSession, root: str, version: str = "1", as_
     landed = read_table(spark, root, "landed_payments", ["transaction_id", "user_id", "loaded_at"])
     scored = scoring.score_transactions(scoring.payment_users(landed), read_table(spark, root, "feature_cache"),
                                         model, version, as_of)
-    scored = StoredTable(spark, run_dir(spark, "scores")).replace(scored)
+    scored = _kept(scored, "scores")
     log = MartStore(spark, registry.root).table("prediction_log")
     log.append(scored.join(log.read().select("transaction_id"), "transaction_id", "left_anti")
                if log.exists() else scored)

@@ -45,12 +45,12 @@ def refresh_risk_marts(spark: SparkSession, landed: DataFrame, merchants: DataFr
     features = marts.fraud_features(enriched, as_of, days)
     if features_table.exists():
         features = marts.changed_since(features, features_table.read())
-    stored_features = features_table.upsert(features, "user_id")
+    stored_features = features_table.upsert(features)
     hourly = store.table("hourly_metrics").upsert(
-        marts.hourly_metrics(enriched, fraud_ids(effective_fraud_labels(labels))), "hour_bucket")
-    profiles = store.table("user_risk_profiles").upsert(marts.user_risk_profiles(stored_features), "user_id")
+        marts.hourly_metrics(enriched, fraud_ids(effective_fraud_labels(labels))))
+    profiles = store.table("user_risk_profiles").upsert(marts.user_risk_profiles(stored_features))
     report = quality.quality_report(landed, staged, hourly, as_of).collect()
     publish = all(r["verdict"] == "pass" for r in report)
     if publish:
-        store.table("feature_snapshot").upsert(feature_snapshot(stored_features, as_of), "cache_key")
+        store.table("feature_snapshot").upsert(feature_snapshot(stored_features, as_of))
     return RefreshResult("fresh", publish, report, profiles)

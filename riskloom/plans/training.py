@@ -32,7 +32,7 @@ class ModelRegistry:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.promotions = StoredTable(spark, f"{self.root}/promotions", REGISTRY_SCHEMA)
+        self.promotions = StoredTable(spark, f"{self.root}/promotions", "model_version", REGISTRY_SCHEMA, buckets=1)
 
     def model_path(self, version: str) -> str:
         return f"{self.root}/models/{version}"

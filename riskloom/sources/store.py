@@ -1,133 +1,141 @@
-"""Stored tables with atomic replacement on plain Parquet.
-
-A stored table is a folder of versions plus an append-only manifest
-``<path>/_manifest`` naming the committed ones. A write first produces a
-complete new version in a folder of its own, then appends one manifest row;
-readers follow the latest committed version. A failed or interrupted write
-therefore neither changes what readers see nor stands in the way of the next
-one, and a merge may read the current version while writing the next. A writer
-removes versions that it wrote itself once newer ones have replaced them. An
-append adds a folder to the current version instead of writing it anew.
-Where a table format with MERGE (Delta, Iceberg) is on the classpath, the same
-merges map onto it directly.
+"""Stored tables that merge by key: Parquet in hash buckets of the key.
+
+A merge reads and rewrites only the buckets that its rows fall in, by Spark's
+dynamic partition overwrite: new files are complete before they replace the old
+ones, so a failed merge leaves the table as it was. An append only adds files.
+A table has one writer at a time. The last step of a merge moves finished
+files bucket by bucket; should the driver stop just then, refresh the table anew from
+its source. Tables that cannot be made again, such as logs, are only appended to.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.marts import upsert_rows
+from riskloom.operators.marts import align_columns, upsert_rows
+from riskloom.session import run_dir
+from riskloom.sources.tables import write_once
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("mode", T.StringType()),
-    T.StructField("folder", T.StringType()),
-])
-# Versions that a writer leaves of its own: the current one and two that readers may still use.
-KEPT_VERSIONS = 3
-# Appended folders after which the next append writes the table anew, so that reads stay quick.
-MOST_APPENDS = 200
+# The partition column ends in the number of buckets, so that any later writer places rows alike.
+BUCKET = "bucket_of_"
+DEFAULT_BUCKETS = 16
 
 
 class StoredTable:
-    """A keyed table kept under ``path``."""
+    """A table under ``path``, in buckets of its first key column.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
+    ``buckets`` counts for new tables; give one for about every 250 MB that the table will hold.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | str, schema: T.StructType | None = None,
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.key = [key] if isinstance(key, str) else list(key)
         self.schema = schema
-        # The committed version as last seen by this writer; a table has a
-        # single writer, so it only changes through ``replace``.
-        self._latest: tuple[int, list[str]] | None = None
-        self._written: set[str] = set()
-        self._replaced: list[list[str]] = []
+        self.buckets = buckets
 
-    def _manifest(self) -> DataFrame | None:
+    def _stored(self) -> DataFrame | None:
+        """The stored rows with their bucket, or None before the first write."""
         try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.path}/_manifest")
+            return self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
 
-    def latest(self) -> tuple[int, list[str]] | None:
-        """Number of the committed version and the folders that hold its rows."""
-        if self._latest is None and (manifest := self._manifest()) is not None:
-            whole = manifest.where("mode != 'append'").agg(F.max("version")).first()[0]
-            parts = manifest.where(F.col("version") >= whole).select("version", "folder").collect() if whole else []
-            self._latest = (max(p["version"] for p in parts), [p["folder"] for p in parts]) if parts else None
-        return self._latest
-
     def exists(self) -> bool:
-        return self.latest() is not None
+        return self._stored() is not None
 
     def read(self) -> DataFrame:
-        """The committed rows; an empty frame of ``schema`` before the first write."""
-        latest = self.latest()
-        if latest is None:
-            if self.schema is None:
-                raise FileNotFoundError(f"no committed version at {self.path}")
-            return self.spark.createDataFrame([], self.schema)
-        merge = str(len(latest[1]) > 1).lower()  # an append may have brought new columns
-        return self.spark.read.option("mergeSchema", merge).parquet(*[f"{self.path}/{folder}" for folder in latest[1]])
-
-    def replace(self, rows: DataFrame, mode: str = "replace") -> DataFrame:
-        """Commit ``rows`` as the new content and return the stored rows."""
-        before = (self.latest() or (0, []))[1]
-        self._commit(rows, mode, [])
-        self._replaced.append([folder for folder in before if folder in self._written])
-        while len(self._replaced) >= KEPT_VERSIONS:
-            for folder in self._replaced.pop(0):
-                self._remove(folder)
-        return self.read()
-
-    def _commit(self, rows: DataFrame, mode: str, beside: list[str]) -> None:
-        """Write ``rows`` to a folder of their own, then name it in the manifest."""
-        version = (self.latest() or (0, []))[0] + 1
-        folder = f"version-{version}-{uuid.uuid4().hex}"
-        rows.write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        now = dt.datetime.now(dt.timezone.utc)
-        (self.spark.createDataFrame([(version, now, mode, folder)], MANIFEST_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.path}/_manifest"))
-        self._latest = version, [*beside, folder]
-        self._written.add(folder)
+        """All rows; an empty frame of ``schema`` before the first write."""
+        stored = self._stored()
+        if stored is not None:
+            return stored.drop(_bucket_column(stored))
         if self.schema is None:
-            self.schema = rows.schema
-
-    def _remove(self, folder: str) -> None:
-        """Delete a version that this object wrote."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
-        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self.spark.createDataFrame([], self.schema)
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a bucket with ``rows``; no other bucket is opened."""
+        return self._beside(self._stored(), rows).drop(_bucket_column(self._stored()))
+
+    def _beside(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        column = _bucket_column(stored)
+        touched = [r[0] for r in rows.select(self._bucket(column)).distinct().collect()]
+        return stored.where(F.col(column).isin(touched))
+
+    def _bucket(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(int(column.removeprefix(BUCKET)))).cast("int").alias(column)
+
+    def _write(self, rows: DataFrame, column: str, mode: str) -> None:
+        (rows.select("*", self._bucket(column)).hint("rebalance", column).write.mode(mode)
+         .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path))
+
+    def create(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as a new table."""
+        column = f"{BUCKET}{self.buckets}"
+        self._write_columns(rows.schema, column)
+        self._write(rows, column, "append")
+        return self.read()
 
-    def upsert(self, delta: DataFrame, key) -> DataFrame:
-        """Replace rows whose key is in ``delta`` and keep the rest."""
-        if not self.exists():
-            return self.replace(delta, "create")
-        return self.replace(upsert_rows(self.read(), delta, key), "upsert")
+    def _write_columns(self, schema: T.StructType, column: str) -> None:
+        """A file without rows, from which readers learn the columns."""
+        self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{column}=-1")
+
+    def upsert(self, delta: DataFrame) -> DataFrame:
+        """Replace the rows whose key is in ``delta`` and keep the rest.
+
+        If ``delta`` has other columns than the table, all stored rows follow it: new columns are NULL,
+        dropped ones go.
+        """
+        stored = self._stored()
+        if stored is None:
+            return self.create(delta)
+        delta = write_once(delta, run_dir(self.spark, "merges"))  # a merge reads its rows three times
+        column = _bucket_column(stored)
+        if _types(stored.drop(column)) == _types(delta):
+            kept = self._beside(stored, delta).drop(column)
+        else:
+            kept = align_columns(stored, delta.schema)
+        self._write(upsert_rows(kept, delta, self.key), column, "overwrite")
+        self._write_columns(delta.schema, column)
+        return self.read()
 
     def append(self, delta: DataFrame) -> DataFrame:
-        """Add ``delta`` to the stored rows, by column name."""
-        latest = self.latest()
-        if latest is None:
-            return self.replace(delta, "create")
-        if len(latest[1]) > MOST_APPENDS:
-            self.replace(self.read(), "compact")
-            latest = self.latest()
-        self._commit(delta, "append", latest[1])
+        """Add ``delta`` to the stored rows, which stay untouched."""
+        stored = self._stored()
+        if stored is None:
+            return self.create(delta)
+        self._write(delta, _bucket_column(stored), "append")
         return self.read()
 
 
+def _bucket_column(stored: DataFrame) -> str:
+    return next(c for c in stored.columns if c.startswith(BUCKET))
+
+
+def _types(df: DataFrame) -> set[tuple[str, str]]:
+    return set(df.dtypes)
+
+
 class MartStore:
     """The stored tables of one deployment, each under ``<root>/<name>``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    KEYS = {
+        "fraud_features": "user_id", "user_risk_profiles": "user_id", "feature_snapshot": "cache_key",
+        "hourly_metrics": "hour_bucket", "hourly_partials": ("hour_bucket", "user_id", "merchant_id"),
+        "prediction_rate": ("window_start", "risk_tier", "feature_source"), "dlq_alerts": "window_start",
+        "prediction_log": "transaction_id",
+    }
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
-    def table(self, name: str, schema: T.StructType | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{name}", schema)
+    def table(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.root}/{name}", self.KEYS[name], buckets=self.buckets)

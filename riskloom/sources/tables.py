@@ -40,6 +40,12 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored in the new folder ``path`` and read back, for frames that are read many times."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def load_merchant_dimension(merchants: DataFrame) -> DataFrame:
     """Validate the merchant dimension and return its four columns unchanged.
 

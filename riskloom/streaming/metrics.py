@@ -21,8 +21,6 @@ from riskloom.operators.alerts import dlq_alert
 from riskloom.sources.store import MartStore
 from riskloom.streaming.ingest import StreamPaths, trigger_options
 
-PARTIAL_KEY = ["hour_bucket", "user_id", "merchant_id"]
-
 
 def hourly_partials(enriched: DataFrame) -> DataFrame:
     """Running sums per (hour, user, merchant): the state that exact hourly metrics need.
@@ -59,10 +57,10 @@ def start_hourly_metrics(enriched: DataFrame, store: MartStore, paths: StreamPat
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        stored = partials_table.upsert(batch, PARTIAL_KEY)
+        partials_table.upsert(batch)
         touched = batch.select("hour_bucket").distinct()
-        fresh = hourly_from_partials(stored.join(touched, "hour_bucket", "left_semi"))
-        hourly_table.upsert(fresh, "hour_bucket")
+        stored = partials_table.read_beside(touched)
+        hourly_table.upsert(hourly_from_partials(stored.join(touched, "hour_bucket", "left_semi")))
         batch.unpersist()
 
     return (hourly_partials(enriched).writeStream.outputMode("update")
@@ -70,13 +68,13 @@ def start_hourly_metrics(enriched: DataFrame, store: MartStore, paths: StreamPat
             .foreachBatch(upsert).trigger(**trigger_options(available_now)).start())
 
 
-def start_keyed_counts(counts: DataFrame, key: list[str], table_name: str, store: MartStore,
+def start_keyed_counts(counts: DataFrame, table_name: str, store: MartStore,
                        paths: StreamPaths, available_now: bool = False) -> StreamingQuery:
-    """Upsert each micro-batch's updated groups into ``table_name`` by ``key``."""
+    """Upsert each micro-batch's updated groups into ``table_name`` by its key."""
     table = store.table(table_name)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, key)
+        table.upsert(batch)
 
     return (counts.writeStream.outputMode("update")
             .option("checkpointLocation", paths.checkpoint(table_name))
@@ -86,12 +84,10 @@ def start_keyed_counts(counts: DataFrame, key: list[str], table_name: str, store
 def start_prediction_rate(predictions: DataFrame, store: MartStore, paths: StreamPaths,
                           available_now: bool = False) -> StreamingQuery:
     """Per-minute prediction counts by tier and feature source, kept current."""
-    return start_keyed_counts(prediction_rate(predictions), ["window_start", "risk_tier", "feature_source"],
-                              "prediction_rate", store, paths, available_now)
+    return start_keyed_counts(prediction_rate(predictions), "prediction_rate", store, paths, available_now)
 
 
 def start_dlq_alerts(dead_letters: DataFrame, store: MartStore, paths: StreamPaths,
                      available_now: bool = False) -> StreamingQuery:
     """Five-minute dead-letter alert windows, emitted when a window first has a dead letter."""
-    return start_keyed_counts(dlq_alert(dead_letters), ["window_start"], "dlq_alerts", store, paths,
-                              available_now)
+    return start_keyed_counts(dlq_alert(dead_letters), "dlq_alerts", store, paths, available_now)

@@ -15,7 +15,6 @@ from riskloom.operators.deadletters import replay_dead_letters
 from riskloom.operators.monitoring import prediction_rate
 from riskloom.operators.staging import enrich_transactions, stage_transactions
 from riskloom.plans.training import ModelRegistry, score_new_payments
-from riskloom.sources import store
 from riskloom.sources.messages import StreamSource, decode_messages
 from riskloom.sources.schemas import MESSAGE_SCHEMA, PREDICTION_SCHEMA
 from riskloom.sources.store import MartStore
@@ -170,20 +169,6 @@ def test_streams_read_tables_of_part_files(spark, small_root, tmp_path):
           streams.ingest_payment_stream(spark, small_root).select(*columns))
 
 
-def test_stopped_store_write_does_not_block_the_next(spark, tmp_path, monkeypatch):
-    rows = lambda *values: spark.createDataFrame([(v, v) for v in values], "k long, v long")
-    table = MartStore(spark, str(tmp_path)).table("t")
-    table.replace(rows(1, 2))
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(spark, "createDataFrame", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped for the test")))
-        table.replace(table.read().where("k = 1"))
-    for value in range(3, 8):
-        table = table if value < 6 else MartStore(spark, str(tmp_path)).table("t")
-        table.upsert(rows(value), "k")
-    assert sorted(r["k"] for r in table.read().collect()) == [1, 2, 3, 4, 5, 6, 7]
-    assert len(list((tmp_path / "t").glob("version-*"))) < 8
-
-
 def test_stream_scoring_logs_each_id_once(spark, small_root):
     log = streams.score_payment_stream(spark, small_root)
     landed = read_table(spark, small_root, "landed_payments")
@@ -247,17 +232,6 @@ def test_published_letters_complete_bronze(spark, small_root):
     assert back.count() == letters.count() > 0
 
 
-def test_appends_leave_stored_rows_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MOST_APPENDS", 3)
-    rows = lambda value: spark.createDataFrame([(value,)], "k long")
-    for value in range(8):  # every other append comes from a new writer
-        table = table if value % 2 else MartStore(spark, str(tmp_path)).table("t")
-        before = set((tmp_path / "t").glob("version-*/*.parquet"))
-        table.append(rows(value))
-        assert before <= set((tmp_path / "t").glob("version-*/*.parquet"))
-    assert sorted(r["k"] for r in MartStore(spark, str(tmp_path)).table("t").read().collect()) == list(range(8))
-
-
 def test_weekly_cycles_keep_earlier_predictions(spark, small_root, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     log = ml.retrain_and_score_weekly(spark, small_root, registry=registry)
