@@ -161,6 +161,18 @@ hourly AS (
 
 HOURLY_METRICS_SQL = f"WITH {_HOURLY_CTE} SELECT * FROM hourly"
 
+REFRESH_CHANGED_HOURS_SQL = f"""WITH
+landed_payments AS (SELECT * FROM main.landed_payments WHERE loaded_at <= TIMESTAMPTZ '2026-03-31 00:00:00+00'),
+fraud_labels AS (SELECT * FROM main.fraud_labels WHERE labeled_at <= TIMESTAMPTZ '2026-03-31 00:00:00+00'),
+{_HOURLY_CTE},
+hours AS (SELECT transaction_id, date_trunc('hour', make_timestamp((event_time // 1000) * 1000000)) AS hour_bucket, loaded_at
+          FROM landed_payments WHERE transaction_id IS NOT NULL AND amount > 0 AND isfinite(amount)),
+news AS (SELECT hour_bucket, loaded_at AS news_at FROM hours
+         UNION ALL SELECT hour_bucket, labeled_at FROM hours JOIN fraud_labels USING (transaction_id)),
+latest AS (SELECT hour_bucket, epoch(max(news_at)) AS last_news FROM news GROUP BY 1)
+SELECT hourly.*, make_timestamp(CAST(greatest(epoch(TIMESTAMP '2026-03-30 22:00:00'), ceil(last_news / 900) * 900) AS BIGINT) * 1000000) AS refreshed_at
+FROM hourly JOIN latest USING (hour_bucket)"""
+
 LATEST_HOURS_SQL = f"""WITH {_HOURLY_CTE}
 SELECT *, CAST(row_number() OVER (ORDER BY hour_bucket DESC) AS INTEGER) AS position
 FROM hourly ORDER BY hour_bucket DESC LIMIT 24"""

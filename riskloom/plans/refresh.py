@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import marts, quality
 from riskloom.operators.features import feature_snapshot
-from riskloom.operators.labels import effective_fraud_labels, fraud_ids
 from riskloom.operators.staging import enrich_transactions, stage_transactions
+from riskloom.plans.hours import refresh_hours
 from riskloom.sources.store import MartStore
 from riskloom.sources.tables import load_merchant_dimension
 
@@ -28,7 +28,7 @@ def refresh_risk_marts(spark: SparkSession, landed: DataFrame, merchants: DataFr
 
     Steps: freshness check (stop when empty or stale), merchant dimension,
     staging and enrichment, feature mart upsert by user (only users changed
-    since the stored refresh), hourly metrics upsert by hour, risk profile
+    since the stored refresh), the hours with new payments or labels, risk profile
     upsert by user, the 13 data tests, and the online snapshot, which is
     published only when every test passes. Running it again on the same
     input leaves every stored table unchanged.
@@ -38,16 +38,13 @@ def refresh_risk_marts(spark: SparkSession, landed: DataFrame, merchants: DataFr
         return RefreshResult(fresh["status"], False, None, None)
     dim = load_merchant_dimension(merchants)
     staged = stage_transactions(landed)
-    # Both marts read the enriched payments. Two pruned scans with a broadcast
-    # join are cheaper than keeping a copy of the largest table.
     enriched = enrich_transactions(staged, dim)
     features_table = store.table("fraud_features")
     features = marts.fraud_features(enriched, as_of, days)
     if features_table.exists():
         features = marts.changed_since(features, features_table.read())
     stored_features = features_table.upsert(features)
-    hourly = store.table("hourly_metrics").upsert(
-        marts.hourly_metrics(enriched, fraud_ids(effective_fraud_labels(labels))))
+    hourly = refresh_hours(landed, dim, labels, store)
     profiles = store.table("user_risk_profiles").upsert(marts.user_risk_profiles(stored_features))
     report = quality.quality_report(landed, staged, hourly, as_of).collect()
     publish = all(r["verdict"] == "pass" for r in report)

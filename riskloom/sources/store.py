@@ -127,7 +127,7 @@ class MartStore:
 
     KEYS = {
         "fraud_features": "user_id", "user_risk_profiles": "user_id", "feature_snapshot": "cache_key",
-        "hourly_metrics": "hour_bucket", "hourly_partials": ("hour_bucket", "user_id", "merchant_id"),
+        "hourly_metrics": "hour_bucket", "hourly_refreshes": "id", "hourly_partials": ("hour_bucket", "user_id", "merchant_id"),
         "prediction_rate": ("window_start", "risk_tier", "feature_source"), "dlq_alerts": "window_start",
         "prediction_log": "transaction_id",
     }

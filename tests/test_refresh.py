@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.common import AS_OF
 from riskloom.plans.refresh import refresh_risk_marts
+from riskloom.plans.hours import refresh_hours
 from riskloom.sources.store import MartStore
 
 TABLES = ["fraud_features", "hourly_metrics", "user_risk_profiles", "feature_snapshot"]
@@ -56,3 +57,17 @@ def test_failed_data_test_blocks_publication(spark, small_root, clean, tmp_path)
     result = refresh(spark, small_root, clean.union(one), store)
     assert [r["assertion"] for r in result.report if r["verdict"] == "fail"] == ["unique_staged_transaction_id"]
     assert not result.published and not store.table("feature_snapshot").exists()
+
+
+def test_one_new_payment_renews_one_hour(spark, small_root, clean, tmp_path):
+    read = lambda name: spark.read.parquet(f"{small_root}/{name}.parquet")
+    store, labels = MartStore(spark, str(tmp_path)), read("fraud_labels").where("labeled_at <= '2026-03-30 12:00:00Z'")
+    refresh_hours(clean, read("merchants"), labels, store, "2026-03-30T12:00:00")
+    before = {r["hour_bucket"]: r for r in store.table("hourly_metrics").read().collect()}
+    one = clean.where("loaded_at <= '2026-03-20 00:00:00Z'").orderBy("transaction_id").limit(1).withColumn("loaded_at", F.lit("2026-03-30T12:10:00Z").cast("timestamp"))
+    landed = clean.where("loaded_at <= '2026-03-30 12:00:00Z'").union(one)
+    for at in ("12:15", "12:30"):  # the second refresh has no news
+        refresh_hours(landed, read("merchants"), labels, store, f"2026-03-30T{at}:00")
+        after = {r["hour_bucket"]: r for r in store.table("hourly_metrics").read().collect()}
+        (hour,) = [h for h in after if after[h] != before[h]]
+        assert after[hour]["tx_count"] == before[hour]["tx_count"] + 1 and after[hour]["refreshed_at"].minute == 15
