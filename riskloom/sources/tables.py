@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.sources.schemas import MERCHANT_SCHEMA
 
@@ -40,6 +42,16 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df
 
 
+def read_folders(spark: SparkSession, root: str, schema: T.StructType, folders: str) -> DataFrame:
+    """The partitions of ``root`` that the pattern ``folders`` names, without listing others; no rows if there are none."""
+    try:
+        return spark.read.schema(schema).option("basePath", root).parquet(folders).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """``df`` stored in the new folder ``path`` and read back, for frames that are read many times."""
     df.write.parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions.time import as_date
 from riskloom.sources.schemas import CHANNEL_FIELD, LANDED_SCHEMA
+from riskloom.sources.tables import read_folders
 from riskloom.streaming.ingest import BRONZE_COLUMNS, ERA_BATCHES, StreamPaths
 
 # A stored schema: readers open no file to learn the columns, and older files read new ones as NULL.
@@ -26,18 +27,6 @@ REPORT_SCHEMA = "event_date date, rows long, files_before long, files_after long
 FILE_BYTES = 128 * 2**20
 
 
-def _scan(spark: SparkSession, root: str, schema: T.StructType, paths: list[str]) -> DataFrame:
-    """The files below ``paths``, folders of ``root`` that may be patterns; no rows if none of them exist."""
-    found = spark.createDataFrame([], schema)
-    for path in paths:
-        try:
-            found = found.union(spark.read.schema(schema).option("basePath", root).parquet(path).select(*schema.names))
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-    return found
-
-
 def settled_marks(spark: SparkSession, paths: StreamPaths) -> list[int]:
     """The last batch of each finished settling, ascending."""
     try:
@@ -77,7 +66,7 @@ def read_bronze(spark: SparkSession, paths: StreamPaths, dates: tuple | None = N
         root, schema = paths.sink("bronze_settled"), T.StructType([*BRONZE_SCHEMA.fields, T.StructField("settled", T.LongType())])
         days = spark.range(1).select(F.explode(F.sequence(*[F.lit(as_date(d)) for d in dates]))).collect() if dates else []
         folder = f"event_date={{{','.join(str(d[0]) for d in days)}}}" if dates else "event_date=*"
-        settled = _scan(spark, root, schema, [f"{root}/{folder}"]).where(F.col("settled").isin(marks))
+        settled = read_folders(spark, root, schema, f"{root}/{folder}").where(F.col("settled").isin(marks))
         recent = recent.union(settled.select(*BRONZE_SCHEMA.names))
     return recent.where(_within(dates))
 

@@ -2,63 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.sizing import broadcast_if_small
 from riskloom.sources.messages import DECODED_FIELDS, StreamSource, decode_messages
+from riskloom.sources.schemas import MESSAGE_SCHEMA
 from riskloom.streaming.ingest import (
     BRONZE_COLUMNS, StreamPaths, bronze_rows, dead_letter_rows, decoded_stream, read_sink, trigger_options, write_batch,
 )
+from riskloom.streaming.reorder import MICROS, ReorderBuffer
 
 LATENESS_SECONDS = 600
 PLACE = ["topic", "partition", "offset"]
 
 
-def first_deliveries(decoded: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
-    """Readable messages without copies of a transaction sent up to ``lateness`` seconds before.
+def readable_messages(messages: DataFrame) -> DataFrame:
+    return decode_messages(messages).filter("readable").select(*PLACE, "schema_id", *DECODED_FIELDS, "kafka_ts")
 
-    Messages without a transaction id are no copies of each other.
+
+def without_copies(deliveries: DataFrame, lateness: int, released: Column) -> DataFrame:
+    """``deliveries`` without copies of a transaction sent up to ``lateness`` seconds before.
+
+    A delivery that comes after a later one was ``released`` is a copy of that one. Messages
+    without a transaction id are no copies of each other.
     """
     key = F.coalesce(F.col("transaction_id"), F.concat_ws(":", F.lit("offset"), *PLACE))
-    previous = F.lag("kafka_ts").over(Window.partitionBy("_key").orderBy("kafka_ts", *PLACE))
-    return (decoded.filter("readable").withColumn("_key", key).withColumn("_previous", previous)
-            .where(F.isnull("_previous") | (F.unix_micros("kafka_ts") - F.unix_micros("_previous") > lateness * 1_000_000))
-            .select("topic", "partition", "offset", "schema_id", *DECODED_FIELDS, "kafka_ts"))
+    order, length = Window.partitionBy("_key").orderBy("kafka_ts", *PLACE), lateness * MICROS
+    near = Window.partitionBy("_key").orderBy(F.unix_micros("kafka_ts")).rangeBetween(0, length)
+    gap = F.unix_micros("kafka_ts") - F.unix_micros(F.lag("kafka_ts").over(order))
+    marked = deliveries.withColumn("_key", key).withColumns({
+        "_copy": F.coalesce(gap <= length, F.lit(False)), "_released": released, "_overtaken": F.max(released).over(near)})
+    return marked.where("_released OR NOT (_copy OR _overtaken)").drop("_key", "_copy", "_released", "_overtaken")
+
+
+def _held_messages(spark: SparkSession, paths: StreamPaths, delay: int) -> ReorderBuffer:
+    schema = readable_messages(spark.createDataFrame([], MESSAGE_SCHEMA)).schema
+    return ReorderBuffer(spark, paths.sink("deduped_deliveries"), schema, "kafka_ts", delay)
 
 
 def start_dedupe(messages: DataFrame, paths: StreamPaths, available_now: bool = False,
                  lateness: int = LATENESS_SECONDS) -> StreamingQuery:
-    """Write each transaction's first delivery; late messages are kept unless they are copies.
+    """Write each transaction's first delivery by broker time; late messages are kept unless they are copies.
 
-    Every micro-batch is compared with the deliveries of earlier ones in the same
-    stretch of broker time, dropped copies included, as within a micro-batch. Their
-    times are written beside the rows, so no state has to be kept and none expires.
+    Messages are held until broker time has passed them by ``lateness``, so that the result
+    does not depend on how the stream falls into micro-batches. Then they are compared with the stored
+    deliveries of that stretch of time only. ``read_deduped`` shows the result at any moment.
     """
-    path, seen_path = paths.sink("deduped"), paths.sink("deduped_deliveries")
+    buffer = _held_messages(messages.sparkSession, paths, lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = decode_messages(batch)
-        seen = decoded.filter("readable AND transaction_id IS NOT NULL").select("transaction_id", "kafka_ts")
-        write_batch(seen, batch_id, seen_path)
-        rows = first_deliveries(decoded, lateness)
-        span = rows.agg(F.min("kafka_ts"), F.max("kafka_ts")).first()
-        if batch_id and span[0] is not None:
-            margin = F.make_dt_interval(secs=F.lit(lateness))
-            earlier = (spark.read.schema(seen.withColumn("batch_id", F.lit(0)).schema).parquet(seen_path)
-                       .where((F.col("batch_id") < batch_id)
-                              & F.col("kafka_ts").between(F.lit(span[0]) - margin, F.lit(span[1]) + margin))
-                       .select(F.col("transaction_id").alias("_id"), F.col("kafka_ts").alias("_at")))
-            apart = F.abs(F.unix_micros("kafka_ts") - F.unix_micros("_at"))
-            rows = rows.join(earlier, (F.col("transaction_id") == F.col("_id")) & (apart <= lateness * 1_000_000), "left_anti")
-        write_batch(rows, batch_id, path)
+        rows = readable_messages(batch).persist()  # one trigger's messages
+        before, now, first = buffer.add(rows, batch_id)
+        rows.unpersist()
+        held = buffer.between(min(before, first) - lateness * MICROS, now, batch_id)
+        at = F.unix_micros("kafka_ts")
+        released = (at <= before) & (F.col("batch_id") < batch_id)
+        fresh = without_copies(held, lateness, released).where(~released).drop("batch_id")
+        write_batch(fresh, batch_id, paths.sink("deduped"))
 
     return (messages.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint("deduped"))
             .trigger(**trigger_options(available_now)).start())
 
 
+def read_deduped(spark: SparkSession, paths: StreamPaths, lateness: int = LATENESS_SECONDS) -> DataFrame:
+    """The messages that ``start_dedupe`` has written, and those still held that are no copies so far."""
+    buffer = _held_messages(spark, paths, lateness)
+    last = buffer.last_batch()
+    horizon = buffer.horizon(last)
+    released = F.unix_micros("kafka_ts") <= horizon
+    held = without_copies(buffer.between(horizon - lateness * MICROS, 2**62, last), lateness, released).where(~released)
+    columns = buffer.schema.names
+    return read_sink(spark, paths.sink("deduped")).select(*columns).union(held.select(*columns))
+
+
 def start_deduped_ingest(spark: SparkSession, source: StreamSource, paths: StreamPaths,
                          available_now: bool = False) -> StreamingQuery:
     """Ingest into bronze with each transaction once, and rejects into the dead letters.

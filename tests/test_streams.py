@@ -14,12 +14,13 @@ from riskloom.operators import alerts, marts
 from riskloom.operators.deadletters import replay_dead_letters
 from riskloom.operators.monitoring import prediction_rate
 from riskloom.operators.staging import enrich_transactions, stage_transactions
+from riskloom.ml.scoring import payment_users
 from riskloom.plans.training import ModelRegistry, score_new_payments
 from riskloom.sources.messages import StreamSource, decode_messages
 from riskloom.sources.schemas import MESSAGE_SCHEMA, PREDICTION_SCHEMA
 from riskloom.sources.store import MartStore
 from riskloom.sources.tables import load_merchant_dimension, read_table
-from riskloom.streaming import dedupe, ingest, metrics
+from riskloom.streaming import dedupe, ingest, metrics, scoring
 from riskloom.streaming.enrich import enriched_stream
 from riskloom.streaming.ingest import StreamPaths
 
@@ -140,7 +141,7 @@ def test_copies_are_dropped_and_late_messages_kept(spark, small_root, tmp_path):
     paths = StreamPaths(str(tmp_path / "out"))
     stream = StreamSource(path=folder, max_per_trigger=1).read(spark)
     dedupe.start_dedupe(stream, paths, available_now=True).awaitTermination()
-    rows = ingest.read_sink(spark, paths.sink("deduped")).select("transaction_id", "offset").collect()
+    rows = dedupe.read_deduped(spark, paths).select("transaction_id", "offset").collect()
     assert sorted((r[0] or "", r[1]) for r in rows) == [("", 2), ("", 3), ("a", 0), ("a", 20), ("late", 10), ("late", 21)]
 
     deduped = streams.late_row_dedupe(spark, small_root)
@@ -159,7 +160,7 @@ def test_copies_are_dropped_alike_however_batches_fall(spark, tmp_path, sizes):
     paths = StreamPaths(str(tmp_path / "out"))
     stream = StreamSource(path=str(tmp_path / "raw"), max_per_trigger=1).read(spark)
     dedupe.start_dedupe(stream, paths, available_now=True).awaitTermination()
-    assert [r["offset"] for r in ingest.read_sink(spark, paths.sink("deduped")).collect()] == [0]
+    assert [r["offset"] for r in dedupe.read_deduped(spark, paths).collect()] == [0]
 
 
 def test_streams_read_tables_of_part_files(spark, small_root, tmp_path):
@@ -178,6 +179,32 @@ def test_stream_scoring_logs_each_id_once(spark, small_root):
     assert log.filter(F.col("fraud_probability").isNull()).count() == 0
 
 
+def test_shuffled_files_are_scored_like_a_batch(spark, small_root, tmp_path):
+    landed = read_table(spark, small_root, "landed_payments")
+    other = landed.where("transaction_id IS NOT NULL").limit(200).withColumn("user_id", F.lit("U99")).withColumn("loaded_at", F.expr("loaded_at + INTERVAL 1 DAY"))
+    other.write.parquet(str(tmp_path / "landed_payments.parquet"))  # later arrivals of other users come first
+    landed.repartition(2).write.mode("append").parquet(str(tmp_path / "landed_payments.parquet"))
+    for name in ("merchants", "feature_cache"):
+        read_table(spark, small_root, name).write.parquet(str(tmp_path / f"{name}.parquet"))
+    want = payment_users(landed.select("transaction_id", "user_id", "loaded_at").union(other.select("transaction_id", "user_id", "loaded_at")))
+    _same(streams.score_payment_stream(spark, str(tmp_path)).select("transaction_id", "user_id"), want)
+
+
+def test_payments_are_scored_once_load_time_has_passed(spark, tmp_path):
+    """Held arrivals, made up for the test, are released in load order; late ones are scored at once."""
+    at = lambda minute: dt.datetime(2026, 3, 1, 0, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    scored = []
+    scorer = scoring.StreamScorer(spark.range(0), None, "1", None, None, StreamPaths(str(tmp_path / "out")), delay=600)
+    scorer._score = lambda rows, batch_id: scored.append(sorted(r["transaction_id"] for r in rows.collect()))
+    for n, batch in enumerate([[("b", 10), ("a", 0)], [("d", 25), ("c", 12)], [("e", 26), ("late", 1)]]):
+        rows = [(name, "u", at(minute)) for name, minute in batch]
+        spark.createDataFrame(rows, scoring.HELD_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = spark.readStream.schema(scoring.HELD_SCHEMA).parquet(str(tmp_path / "in"))
+        scorer.start(stream, available_now=True).awaitTermination()
+    scorer.finish()
+    assert scored == [["a"], ["b", "c"], ["late"], ["d", "e"]]
+
+
 def test_message_schema_is_fixed():
     assert [f.name for f in MESSAGE_SCHEMA.fields] == ["key", "value", "topic", "partition", "offset", "timestamp"]
 
