@@ -40,12 +40,17 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     as_sent = {T.StringType(): T.VariantType(), T.MapType(T.StringType(), T.StringType()): T.MapType(T.StringType(), T.VariantType())}
     raw = T.StructType([T.StructField(f.name, as_sent.get(f.dataType, f.dataType)) for f in schema.fields])
     numbers = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.NumericType))
-    parsed = F.from_json(F.regexp_replace(text, _TEXT_NUMBER % numbers, "$1null"), raw,
-                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    parsed = F.from_json(text, raw, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    # Only where such a text may stand is the body read again, to tell it from a number.
+    kinds = F.from_json(F.regexp_replace(text, _NAN, "$1 0"),
+                        T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields if isinstance(f.dataType, T.NumericType)]))
+    doubtful = text.rlike(_TEXT_NUMBER % numbers)
 
     def typed(field: T.StructField) -> Column:
         member = parsed[field.name]
-        if isinstance(field.dataType, T.StringType):
+        if isinstance(field.dataType, T.NumericType):
+            member = F.when(~doubtful, member).when(F.schema_of_variant(kinds[field.name]) != "STRING", member)
+        elif isinstance(field.dataType, T.StringType):
             member = _only_text(member)
         elif isinstance(field.dataType, T.MapType):
             texts = F.transform_values(member, lambda _, value: _only_text(value))

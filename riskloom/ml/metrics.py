@@ -4,7 +4,8 @@ The AUC is the Mann-Whitney statistic with ties counted half. Scores are
 first reduced to one row per distinct score with its positive and negative
 counts (a map-side-combined aggregate); the running count of negatives below
 each score is then computed per score range with offsets from a small table
-of range totals, so no single task sorts all scores.
+of range totals, so no single task sorts all scores. The limits of the ranges are
+quantiles of the distinct scores, so that crowded scores spread evenly too.
 """
 
 from __future__ import annotations
@@ -12,8 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Score ranges for the running sums: 2^12 ranges over [0, 1].
-SCORE_RANGES = 4096
+# Score ranges for the running sums.
+SCORE_RANGES = 256
+
+
+def score_range(per_score: DataFrame, column: str = "_s") -> Column:
+    """The number of the range that a score falls in; each range gets about as many rows of ``per_score``."""
+    shares = [i / SCORE_RANGES for i in range(1, SCORE_RANGES)]
+    limits = per_score.select(F.percentile_approx(column, shares, 10_000)).first()[0] or []
+    return F.size(F.filter(F.lit(limits).cast("array<double>"), lambda limit: limit < F.col(column)))
 
 
 def _score_stats(scored: DataFrame, threshold: float, score: str, label: str) -> DataFrame:
@@ -21,10 +29,9 @@ def _score_stats(scored: DataFrame, threshold: float, score: str, label: str) ->
     per_score = (scored.groupBy(F.col(score).alias("_s"))
                  .agg(F.count_if(F.col(label) == 1).alias("_pos"),
                       F.count_if(F.col(label) != 1).alias("_neg")))
-    rng = F.least(F.greatest(F.floor(F.col("_s") * SCORE_RANGES), F.lit(0)), F.lit(SCORE_RANGES)).cast("int")
-    with_range = per_score.withColumn("_r", rng)
+    with_range = per_score.withColumn("_r", score_range(per_score))
     totals = with_range.groupBy("_r").agg(F.sum("_neg").alias("_rneg"))
-    # At most SCORE_RANGES + 1 rows: a proven bound, so the window and the
+    # At most SCORE_RANGES rows: a proven bound, so the window and the
     # broadcast below stay small whatever the data size.
     offsets = totals.select(
         "_r", F.coalesce(F.sum("_rneg").over(Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)),

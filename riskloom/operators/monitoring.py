@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.rules import probability_tier, successful_prediction
-from riskloom.functions.time import as_timestamp, seconds_between, ts_lit
+from riskloom.functions.time import as_timestamp, seconds_between, ts_lit, utc_date
 
 # Upper bounds of the latency histogram, in seconds; a last bucket is unbounded.
 LATENCY_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0]
@@ -157,6 +157,22 @@ def distinct_samples(samples: DataFrame, key: list[str]) -> DataFrame:
     return samples.dropDuplicates(key + ["sampled_at"])
 
 
+def with_neighbour(samples: DataFrame, key: list[str], columns: list[str], later: bool = False) -> DataFrame:
+    """``samples`` plus ``neighbour``, the ``columns`` of the series' sample before (or after) each one.
+
+    Samples are ordered within each day. The first of a day follows the last one of the
+    series' day before, which a small table of daily ends carries over. A long history of one busy series is
+    thus spread over its days.
+    """
+    shift, end = (F.lead, F.min_by) if later else (F.lag, F.max_by)
+    values, day = F.struct(*columns), utc_date(F.col("sampled_at"))
+    dated = samples.withColumn("_day", day)
+    ends = dated.groupBy(*key, "_day").agg(end(values, "sampled_at").alias("_end"))
+    ends = ends.select(*key, "_day", shift("_end").over(Window.partitionBy(*key).orderBy("_day")).alias("_carried"))
+    within = dated.withColumn("_near", shift(values).over(Window.partitionBy(*key, "_day").orderBy("sampled_at")))
+    return within.join(ends, [*key, "_day"]).withColumn("neighbour", F.coalesce("_near", "_carried")).drop("_day", "_near", "_carried")
+
+
 def message_rate(offsets: DataFrame, duration: str = "1 minute") -> DataFrame:
     """Messages and messages per second per topic partition and window.
 
@@ -164,11 +180,10 @@ def message_rate(offsets: DataFrame, duration: str = "1 minute") -> DataFrame:
     reset, so its increase is the new offset itself. A pair belongs to the
     window of its later sample.
     """
-    w = Window.partitionBy("topic", "partition").orderBy("sampled_at")
-    pairs = (distinct_samples(offsets, ["topic", "partition"])
-             .withColumn("_prev_offset", F.lag("current_offset").over(w))
-             .withColumn("_prev_at", F.lag("sampled_at").over(w))
-             .filter(F.col("_prev_at").isNotNull())
+    samples = distinct_samples(offsets, ["topic", "partition"])
+    pairs = (with_neighbour(samples, ["topic", "partition"], ["current_offset", "sampled_at"])
+             .filter(F.col("neighbour").isNotNull())
+             .withColumns({"_prev_offset": F.col("neighbour.current_offset"), "_prev_at": F.col("neighbour.sampled_at")})
              .withColumn("_increase", F.when(F.col("current_offset") >= F.col("_prev_offset"),
                                              F.col("current_offset") - F.col("_prev_offset"))
                          .otherwise(F.col("current_offset")))
@@ -226,11 +241,10 @@ def topic_offset_totals(offsets: DataFrame, first, last, step_seconds: int = 360
     first_us = int(as_timestamp(first).timestamp()) * 1_000_000
     last_us = int(as_timestamp(last).timestamp()) * 1_000_000
     step = step_seconds * 1_000_000
-    w = Window.partitionBy("topic", "partition").orderBy("sampled_at")
-    spans = (distinct_samples(offsets, ["topic", "partition"])
+    samples = distinct_samples(offsets, ["topic", "partition"])
+    spans = (with_neighbour(samples, ["topic", "partition"], ["sampled_at"], later=True)
              .withColumn("_from", F.unix_micros("sampled_at"))
-             .withColumn("_until", F.coalesce(F.lead(F.unix_micros("sampled_at")).over(w),
-                                              F.lit(last_us + 1))))
+             .withColumn("_until", F.coalesce(F.unix_micros("neighbour.sampled_at"), F.lit(last_us + 1))))
     # Evaluation times t with _from <= t < _until, on the grid first + k * step.
     k_lo = F.greatest(F.ceil((F.col("_from") - F.lit(first_us)) / F.lit(step)), F.lit(0)).cast("long")
     k_hi = F.least(F.ceil((F.col("_until") - F.lit(first_us)) / F.lit(step)) - 1,
