@@ -4,13 +4,14 @@ Every container element of a page is hashed with all it holds. Spark counts
 these hashes per host; containers that recur beside many different main texts of a
 host belong to the site's template and are deleted. Copies of one article count
 once, so its own parts stay. Menus, forms, comments and the like also go
-by their tags and class names, but no name hides a page's article.
+by their tags and class names, but neither hides a page's article.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -21,50 +22,83 @@ from riskloom.llm.url_rules import split_url
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head title script style template noscript svg math iframe object select button textarea "
-                   "form nav footer aside dialog menu".split())
+                   "nav footer aside dialog menu".split())
 CONTAINERS = frozenset("div section ul ol dl table aside nav header footer form figure details".split())
 BLOCKS = CONTAINERS | frozenset("html body main article p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre "
                                 "address figcaption summary legend fieldset option hr".split())
 # Class names, ids and roles of what isn't the page's own text.
 SIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disqus footer masthead menu modal nav navbar navigation "
-    "newsletter notice notices overlay pagination paywall popup promo promoted promotion related replies reply "
-    "respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
-# How far a piece of text is hidden: not, as an article within a side part, by the name of a side part, or by a tag.
-SEEN, SIDE_ARTICLE, SIDE, UNSEEN_TAG = range(4)
+    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs complementary "
+    "consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation "
+    "newsletter notice notices overlay pagination paywall popup promo promoted promotion related "
+    "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+# Words that turn a compound name into one of the page's own text or of its state, such as has-sidebar.
+OWN_WORDS = frozenset("article body category closed content entry has is main no not open page post tag text with without".split())
+# Kinds of parts that may be hidden.
+NAMED, COMPOUND, FORM, COMMENT = range(4)
+
+
+def side_kind(names: str) -> int | None:
+    """What class names, ids and roles say about an element. Compound names say less than whole ones."""
+    found = None
+    for name in names.lower().split():
+        if name in COMMENT_NAMES:
+            return COMMENT
+        if name in SIDE_NAMES:
+            found = NAMED
+        elif found is None or found == COMPOUND:
+            words = set(name.replace("_", "-").split("-"))
+            if len(words) > 1 and OWN_WORDS.isdisjoint(words):
+                if not COMMENT_NAMES.isdisjoint(words):
+                    return COMMENT
+                if "header" in words or not SIDE_NAMES.isdisjoint(words):
+                    found = COMPOUND
+    return found
 
 
 class _Open:
-    """An element that isn't closed yet."""
+    """An element that isn't closed yet; ``kind`` and ``side`` tell whether it or one above it may be a side part."""
 
-    __slots__ = ("article", "first", "hidden", "holds_main", "main", "tag")
+    __slots__ = ("comment", "first", "holds_article", "holds_main", "kind", "main", "side", "tag", "unseen")
 
-    def __init__(self, tag: str, first: int, hidden: int, main: bool, article: bool) -> None:
-        self.tag, self.first, self.hidden, self.main, self.article, self.holds_main = tag, first, hidden, main, article, False
+    def __init__(self, tag: str, first: int, above: _Open | None) -> None:
+        self.tag, self.first, self.kind, self.holds_main, self.holds_article = tag, first, None, False, False
+        self.unseen, self.main, self.side, self.comment = (
+            (above.unseen, above.main, above.side, above.comment) if above else (False, False, False, False))
 
 
 class PageParser(HTMLParser):
     """Splits a page into pieces of text and hashes its containers.
 
-    ``pieces`` holds (text, block, hidden, main); ``containers`` holds (hash, first
-    piece, end). Tags left open are closed by the end of their parent. An article
-    within a side part, such as a comment, is hidden only if another one stands outside.
+    Once closed, ``pieces`` holds (text, block, hidden, main); ``containers`` holds (hash, first
+    piece, end). Tags left open are closed by the end of their parent. Which side
+    parts are hidden is known only at the end: none that holds the page's article, no form and no part with
+    a compound name that holds most of the text. An article within a
+    side part is the page's if no other stands outside; one among comments never is.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.pieces: list[tuple[str, int, int, bool]] = []
+        self.pieces: list[tuple[str, int, bool, bool]] = []
         self.containers: list[tuple[int, int, int]] = []
+        self.parts: list[tuple[_Open, int]] = []
+        self.articles: list[tuple[int, int, bool]] = []
         self.open: list[_Open] = []
         self.block = 0
-        self.has_article = False
+
+    def _in_paragraph(self) -> bool:
+        """Whether a paragraph is open here, not counting those around a button or another block."""
+        for element in reversed(self.open):
+            if element.tag == "p" or element.tag in BLOCKS or element.tag in UNSEEN:
+                return element.tag == "p"
+        return False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.block += 1
             same = {"li": "li", "tr": "tr", "td": "td", "th": "td", "option": "option"}.get(tag)
-            if any(e.tag == "p" for e in self.open[-4:]):
+            if self._in_paragraph():
                 self.handle_endtag("p")
             elif same and self.open and self.open[-1].tag == same:
                 self.handle_endtag(same)
@@ -72,22 +106,23 @@ class PageParser(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        above = self.open[-1] if self.open else None
-        hidden, main, article = (above.hidden, above.main, above.article) if above else (SEEN, False, False)
-        marks_main = tag in ("article", "main")
-        if tag in UNSEEN or (tag == "header" and not main):
-            hidden = UNSEEN_TAG
-        elif marks_main and hidden == SIDE:
-            hidden = SEEN if tag == "main" else SIDE_ARTICLE
-        elif hidden < SIDE and not marks_main and tag not in ("html", "body"):
-            names = " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role"))
-            if names and not SIDE_NAMES.isdisjoint(names.split()):
-                hidden = SIDE
-        if marks_main and hidden < SIDE:
-            main, article = True, article or tag == "article"
-            for element in self.open:
-                element.holds_main = True
-        self.open.append(_Open(tag, len(self.pieces), hidden, main, article))
+        element = _Open(tag, len(self.pieces), self.open[-1] if self.open else None)
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        kind = FORM if tag == "form" else side_kind(names) if names and tag not in ("html", "body") else None
+        if tag in ("article", "main"):
+            element.comment |= tag == "article" and kind == COMMENT
+            if not (element.unseen or element.comment):
+                element.main = True
+                for outer in self.open:
+                    outer.holds_main |= tag == "main" or not element.side
+                    outer.holds_article = True
+        elif tag in UNSEEN or (tag == "header" and not element.main):
+            element.unseen = True
+        elif kind is not None and not (kind == COMPOUND and element.main and "header" in names):
+            element.kind = kind
+            element.side |= kind != FORM
+            element.comment |= kind == COMMENT
+        self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -95,32 +130,56 @@ class PageParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.block += 1
-        if not any(e.tag == tag for e in self.open):
+        if not (self._in_paragraph() if tag == "p" else any(e.tag == tag for e in self.open)):
             return
         while self.open:
             element = self.open.pop()
-            if element.tag in CONTAINERS and not element.holds_main:
-                own = " ".join("".join(p[0] for p in self.pieces[element.first:]).split())
-                if own:
-                    self.containers.append((xxhash.xxh64_intdigest(f"{element.tag} {own}") - (1 << 63),
-                                            element.first, len(self.pieces)))
+            self._closed(element)
             if element.tag == tag:
                 return
 
+    def _closed(self, element: _Open) -> None:
+        end = len(self.pieces)
+        if element.tag in CONTAINERS and not element.holds_article:
+            own = " ".join("".join(p[0] for p in self.pieces[element.first:]).split())
+            if own:
+                self.containers.append((xxhash.xxh64_intdigest(f"{element.tag} {own}") - (1 << 63), element.first, end))
+        if element.kind is not None or (element.tag == "article" and element.comment):
+            self.parts.append((element, end))
+        elif element.tag in ("article", "main") and element.main:
+            self.articles.append((element.first, end, element.tag == "main" or not element.side))
+
     def handle_data(self, data: str) -> None:
-        if not self.open:
-            self.pieces.append((data, self.block, SEEN, False))
-            return
-        top = self.open[-1]
-        self.pieces.append((data, self.block, top.hidden, top.main))
-        if top.article and top.hidden == SEEN and not data.isspace():
-            self.has_article = True
+        top = self.open[-1] if self.open else None
+        self.pieces.append((data, self.block, bool(top and top.unseen), bool(top and top.main)))
 
     def close(self) -> None:
         super().close()
-        if not self.has_article:
-            self.pieces = [(data, block, SEEN if hidden == SIDE_ARTICLE else hidden, main)
-                           for data, block, hidden, main in self.pieces]
+        while self.open:
+            self._closed(self.open.pop())
+        sizes = [0 if p[2] else len("".join(p[0].split())) for p in self.pieces]
+        # Articles within side parts count only if no other has text.
+        outside = any(own and any(sizes[a:b]) for a, b, own in self.articles)
+        certain = [(e.first, end) for e, end in self.parts if e.kind in (NAMED, COMMENT, None)
+                   and (e.kind != NAMED or not (e.holds_main or (e.holds_article and not outside)))]
+        hidden = _covered(certain, len(sizes))
+        left = list(accumulate((0 if h else n for h, n in zip(hidden, sizes, strict=True)), initial=0))
+        doubtful = [(e.first, end) for e, end in self.parts if e.kind in (COMPOUND, FORM)
+                    and not (e.holds_main or (e.holds_article and not outside)) and 2 * (left[end] - left[e.first]) <= left[-1]]
+        hidden = [a or b for a, b in zip(hidden, _covered(doubtful, len(sizes)), strict=True)]
+        if not any(n for n, h in zip(sizes, hidden, strict=True) if not h):
+            comments = _covered([(e.first, end) for e, end in self.parts if e.comment], len(sizes))
+            hidden = comments if any(n for n, h in zip(sizes, comments, strict=True) if not h) else hidden
+        self.pieces = [(data, block, unseen or h, main) for (data, block, unseen, main), h in zip(self.pieces, hidden, strict=True)]
+
+
+def _covered(ranges: list[tuple[int, int]], size: int) -> list[bool]:
+    """For each of ``size`` places whether one of the ``ranges`` covers it."""
+    steps = [0] * (size + 1)
+    for first, end in ranges:
+        steps[first] += 1
+        steps[end] -= 1
+    return [depth > 0 for depth in accumulate(steps[:size])]
 
 
 def parse_page(html: str | None) -> PageParser:

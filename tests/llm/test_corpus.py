@@ -122,6 +122,38 @@ def test_names_do_not_hide_the_article(body):
     assert html_text.main_text(html_text.parse_page(page(body + "<div class='ad wide'>buy</div>"))) == "Own text"
 
 
+@pytest.mark.parametrize("body", [
+    "<form action=x><div>Menu</div><div class=content>Own text <p>and more of it</p></div><input></form>",
+    "<form><article>Own text <p>and more of it</p></article></form><form>Log in</form>",
+    "<div>Own text <p>and more of it</p></div><div class=comments-area><article class=comment>First comment, longer than the text itself</article></div>",
+    "<div>Own text <p>and more of it</p></div><article class='comment even'>One comment</article>",
+    "<div>Own text <p>and more of it</p></div>" + "".join(f"<div class='{c}'>Other</div>" for c in
+        ("comment-list", "ad-slot", "nav-menu", "site-header", "cookie-banner", "related_posts")),
+    "<div class=entry-header>Own text</div><p>and more of it</p><div class=site-footer>Other</div>",
+    "<div class=widget-area>Own text <p>and more of it</p></div>",
+    "<div class=widget>Own text <p>and more of it</p></div>",
+    "<p>Own text <button><div>Buy now</div></button><noscript><p>Enable JS</p></noscript><select><option><div>One</div></select> <p>and more of it",
+])
+def test_parts_around_the_article(body):
+    found = html_text.main_text(html_text.parse_page(page(body)))
+    assert found.removeprefix("Menu ") == "Own text and more of it"
+
+
+def test_generated_pages():
+    """Pages from random parts, each with known text: only the article's blocks come out, in order."""
+    draw = np.random.default_rng(3)
+    other = ["<nav>x</nav>", "<form>x<input></form>", "<div class=comment-list><article>x y z</article></div>", "<div class='ad-slot wide'>x</div>",
+             "<aside><p>x</aside>", "<div id=cookie-banner>x</div>", "<footer>x</footer>", "<section class=comments><div>x</div></section>"]
+    wrappers = ["<article class='post tag-search'>{}</article>", "<main>{}</main>", "<div class=content>{}</div>", "<form>{}</form>",
+                "<div class='page has-sidebar'>{}</div>", "<div class=main-content><article>{}</article></div>"]
+    for n in range(200):
+        blocks = [f"Block {n} {i} with some words of its own" for i in range(1, int(draw.integers(2, 6)))]
+        inner = "".join(f"<{t}>{b}</{t}>" for t, b in zip(draw.choice(["p", "div", "h2", "blockquote"], len(blocks)), blocks, strict=True))
+        around = [[other[int(i)] for i in draw.integers(0, len(other), 2)] for _ in range(2)]
+        body = "".join(around[0]) + wrappers[int(draw.integers(len(wrappers)))].format(inner) + "".join(around[1])
+        assert html_text.main_text(html_text.parse_page(page(body))) == " ".join(blocks), body
+
+
 def test_template_is_removed_per_host(spark):
     rows = [(i, f"http://a.org/{i}", page(f"<div>Everywhere</div><div>Own {i}</div>")) for i in range(12)]
     rows += [(20, "http://b.org/", page("<div>Everywhere</div>")), (21, None, None), (None, "x", "plain"), (20, "http://b.org/", page("<div>Everywhere</div>"))]
