@@ -17,6 +17,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrays import let, running
 from riskloom.llm.common import stored, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -39,30 +40,63 @@ LOOSE = (r"(?<![0-9A-Za-z+(.-])(?:(?:\([2-9][0-9]{2}\)\x20?|[2-9][0-9]{2}[.\x20-
 BEFORE = 32  # characters before a span that the context labeler reads
 FOR_IT = r"(?i)\b(?:phone|tel|telephone|mobile|cell|call|fax|mail|e-mail|contact|write|ssn|social security|iban|account|bank)\b"
 AGAINST_IT = r"(?i)\b(?:order|invoice|part|serial|version|build|item|ticket|page|isbn|ref|reference|model|no)\b"
-TOP_DOMAINS = ("com", "net", "org", "edu", "gov", "info", "io", "co", "de", "fr", "es", "it", "uk", "eu")
-IBAN_COUNTRIES = ("AT", "BE", "CH", "DE", "DK", "ES", "FI", "FR", "GB", "IE", "IT", "LU", "NL", "NO", "PL", "PT", "SE")
+# Known values. Country domains have two letters; these are the common general ones.
+TOP_DOMAINS = ("app", "biz", "cloud", "com", "coop", "dev", "edu", "gov", "info", "int", "mil", "mobi", "museum", "name", "net",
+               "online", "org", "pro", "shop", "site", "store", "tech", "xyz")
+# Length of an IBAN by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AT": 20, "BE": 16, "BG": 22, "BR": 29, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20,
+    "ES": 24, "FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IS": 26, "IT": 27, "LI": 21,
+    "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SA": 24, "SE": 24,
+    "SI": 19, "SK": 24, "SM": 27, "TR": 26, "UA": 29,
+}
+# North American area codes that are never given out, and numbers kept for fiction (555-01xx).
+NO_AREA = "^(?:.11|.9|37|96)|^...55501"
+# Social security area numbers that were never given out, and two numbers printed on sample cards.
+NO_SSN_AREA = "^(?:000|666|73[4-9]|74|77[3-9]|7[89]|8|9)|^(?:078051120|219099999)$"
+
+
+SPAN = "struct<start: int, end: int, value: string, before: string>"
 
 
 def no_spans() -> Column:
-    return F.array().cast("array<struct<start: int, end: int, value: string>>")
+    return F.array().cast(f"array<{SPAN}>")
 
 
 def spans(text: Column, pattern: str) -> Column:
-    """Start, end (exclusive) and value of each leftmost match, counted in characters.
+    """Start, end (exclusive), value and the text before each leftmost match, counted in characters.
+
+    The pieces between the matches give the distances. ``before`` holds up to
+    ``BEFORE`` characters, no more than since the match before the last.
+    """
+    def placed(values: Column) -> Column:
+        pieces = F.zip_with(values, F.slice(F.split(text, pattern, -1), 1, F.size(values)),
+                            lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
+        return let(pieces, lambda p: F.zip_with(F.transform(p, lambda piece, i: F.struct(
+            piece["value"].alias("value"), F.right(F.concat(F.coalesce(F.get(p, i - 1)["value"], F.lit("")), piece["gap"]), F.lit(BEFORE)).alias("before"))),
+            running(F.transform(p, lambda piece: (F.char_length(piece["value"]) + F.char_length(piece["gap"])).cast("long")), lambda a, b: a + b),
+            lambda piece, end: F.struct((end - F.char_length(piece["value"])).cast("int").alias("start"), end.cast("int").alias("end"),
+                                        piece["value"].alias("value"), piece["before"].alias("before"))))
+
+    return F.when(text.rlike(pattern), let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)).otherwise(no_spans())
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of ``others``.
 
-    The pieces between the matches give the distances.
+    In order of their starts, a span is free if all others before it have ended and the next one starts after it.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), 0)
-    pieces = F.zip_with(values, F.slice(F.split(text, pattern, -1), 1, F.size(values)),
-                        lambda value, gap: F.struct(value.alias("value"), F.char_length(gap).alias("gap")))
-    def place(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
-        end = start + F.char_length(piece["value"])
-        one = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
+    def free(ordered: Column) -> Column:
+        ended = running(F.transform(ordered, lambda s: F.when(s["other"], s["end"]).otherwise(0).cast("long")), F.greatest)
+        starts = F.transform(F.reverse(ordered), lambda s: F.when(s["other"], s["start"]).otherwise(2**31 - 1).cast("long"))
+        sides = F.arrays_zip(ordered.alias("s"), ended.alias("ended"), F.reverse(running(starts, F.least)).alias("next"))
+        kept = F.filter(sides, lambda x: ~x["s"]["other"] & (x["ended"] <= x["s"]["start"]) & (x["next"] >= x["s"]["end"]))
+        return F.transform(kept, lambda x: x["s"]["span"])
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), no_spans().alias("found")), place, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(no_spans())
+    marked = F.concat(
+        F.transform(others, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), F.lit(True).alias("other"), F.lit(None).cast(SPAN).alias("span"))),
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(False).alias("other"), s.alias("span"))))
+    return let(F.sort_array(marked), free)
 
 
 def _digits(value: Column) -> Column:
@@ -100,8 +134,12 @@ def _votes(kind: Column, value: Column, before: Column) -> Column:
     form = F.when(kind == "ssn", F.when(digits.rlike("^(?:000|666|9)|^...00|0000$"), -1).otherwise(1)).when(
         kind == "phone", F.when(digits.rlike("^...[2-9]"), 1).otherwise(-1)).when(
         kind == "iban", F.when(F.char_length(F.replace(value, F.lit(" "))).between(15, 34), 1).otherwise(-1)).otherwise(0)
-    known = F.when(kind == "email", F.when(F.lower(F.regexp_extract(value, "([A-Za-z]+)$", 1)).isin(*TOP_DOMAINS), 1).otherwise(-1)).when(
-        kind == "iban", F.when(F.substring(value, 1, 2).isin(*IBAN_COUNTRIES), 1).otherwise(-1)).otherwise(0)
+    domain = F.lower(F.regexp_extract(value, "([A-Za-z]+)$", 1))
+    ibans = F.concat_ws("|", *[F.lit(f"{country}.{{{length - 2}}}") for country, length in IBAN_LENGTHS.items()])
+    known = F.when(kind == "email", domain.isin(*TOP_DOMAINS) | (F.char_length(domain) == 2)).when(
+        kind == "iban", F.regexp_like(F.replace(value, F.lit(" ")), F.concat(F.lit("^(?:"), ibans, F.lit(")$")))).when(
+        kind == "phone", ~digits.rlike(NO_AREA)).otherwise(~digits.rlike(NO_SSN_AREA))
+    known = F.when(known, 1).otherwise(-1)
     context = F.when(before.rlike(FOR_IT), 1).when(before.rlike(AGAINST_IT), -1).otherwise(0)
     return F.struct(form.alias("form"), known.alias("known"), context.alias("context"))
 
@@ -167,17 +205,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         found = found.withColumn(f"_{kind}", matched)
     found = found.withColumn("_loose", spans(text, LOOSE))
     found = found.withColumn("strict", F.concat(*[_accepted(kind, nth) for nth, kind in enumerate(KINDS)]))
-    free = F.filter("_loose", lambda s: ~F.exists("strict", lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
 
     def judged(s: Column) -> Column:
         value = s["value"]
         kind = F.when(value.rlike(r"at[\])]"), "email").when(value.rlike("^[A-Z]"), "iban").when(
             value.rlike("^[0-9]{3}-[0-9]{2}-"), "ssn").otherwise("phone")
-        before = F.substring(text, F.greatest(s["start"] - BEFORE, F.lit(0)) + 1, F.least(s["start"], F.lit(BEFORE)))
         nth = F.when(kind == "email", 0).when(kind == "phone", 3).when(kind == "ssn", 4).otherwise(5)
-        return F.struct(_span(s["start"], nth, s["end"], kind).alias("span"), _votes(kind, value, before).alias("votes"))
+        return F.struct(_span(s["start"], nth, s["end"], kind).alias("span"), _votes(kind, value, s["before"]).alias("votes"))
 
-    found = stored(found.select("doc_id", "strict", F.transform(free, judged).alias("loose")), "personal-data")
+    found = stored(found.select("doc_id", "strict", F.transform(apart_from(F.col("_loose"), F.col("strict")), judged).alias("loose")), "personal-data")
     rows = found.select(F.explode("loose.votes").alias("v")).groupBy("v.form", "v.known", "v.context").count().collect()
     counts = {(r["form"], r["known"], r["context"]): r["count"] for r in rows}  # 27 combinations at most
     bias, *weights = span_classifier(counts, labeler_posteriors(counts))

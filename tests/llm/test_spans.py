@@ -10,12 +10,16 @@ import gzip
 import json
 import random
 import re
+import time
 import zlib
+from itertools import accumulate
 from urllib.parse import quote
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.llm import pii, secrets
+from riskloom.llm.arrays import running
 
 ODD_TEXTS = [
     None, "", " ", "a.b@c.d-e.f@g.hh x@y", "a@b.co_x@y.com a@b.c..d", "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4 1.2.3",
@@ -61,6 +65,28 @@ def test_strict_personal_data(spark, texts):
         assert [rows[i][f"n_{k}"] for k in pii.KINDS] == [sum(s.startswith(k) for s in expected) for k in pii.KINDS]
 
 
+def test_many_matches_in_one_text(spark):
+    """Twice the matches take about twice the time, so one log file can't stop a job."""
+    line = "10.0.{}.{} call 212-555-2{:03} jo{}@ex.org\n"
+    seconds = []
+    for n in (2_000, 20_000, 40_000):
+        text = "".join(line.format(i % 256, i % 100, i % 1000, i) for i in range(n))
+        start = time.monotonic()
+        row = pii.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        seconds.append(time.monotonic() - start)
+        assert row["n_ip"] == row["n_email"] == n and row["strict_spans"] == ",".join(personal_data(text))
+        assert row["spans"].count("phone:") == n
+    assert seconds[2] < 3 * seconds[1] + 2
+
+
+def test_running_merges(spark):
+    draw = random.Random(1)
+    rows = [([draw.randint(0, 99) for _ in range(n)],) for n in (0, 1, 127, 128, 129, 1000)]
+    df = spark.createDataFrame(rows, "v array<long>").select("v", running(F.col("v"), lambda a, b: a + b), running(F.col("v"), F.greatest))
+    for values, sums, tops in df.collect():
+        assert sums == list(accumulate(values)) and tops == list(accumulate(values, max))
+
+
 def test_votes_find_their_own_reliability():
     # Two labelers agree on the truth; the third votes at random.
     counts = {(1, 1, 1): 45, (1, 1, -1): 45, (-1, -1, 1): 55, (-1, -1, -1): 55}
