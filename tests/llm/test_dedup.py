@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 import xxhash
 
+from pyspark.sql import functions as F
+
 from riskloom.llm import exact_dedup, fuse_filter, simhash
 from riskloom.llm.components import connected_components, local_components
 from riskloom.llm.edit_fingerprint import compare_with_edits, edited, fingerprints, likeness
@@ -97,7 +99,7 @@ def test_filter_holds_its_keys_and_few_others(size):
 def test_exact_duplicates(spark):
     texts = [None, "", " ", "  ", "a b", "a\t\nb", "a b ", "A b", "x" * 5000, "é ü", "é\u00a0ü"]
     rows = [(2**60 + 7 * i, texts[i % len(texts)], "s") for i in range(60)]
-    docs = spark.createDataFrame([*rows, rows[5], (None, "a b", "s"), (None, "alone", "s")], "doc_id long, text string, digest string")
+    docs = spark.createDataFrame([*rows, rows[5], rows[0], rows[0], rows[4], (None, "a b", "s"), (None, "alone", "s")], "doc_id long, text string, digest string")
     same = lambda t: re.sub(r"[\x20\x09-\x0D]+", " ", t or "")
     found = exact_dedup.exact_duplicates(docs).collect()
     assert len(found) == docs.count()
@@ -108,10 +110,25 @@ def test_exact_duplicates(spark):
         ids = groups[r["text_sha256"]]
         assert r["doc_id"] in ids and r["group_size"] == len(ids)
         assert r["keep_id"] == min((i for i in ids if i is not None), default=None)
-        assert r["kept"] == (r["doc_id"] == r["keep_id"])
+        assert not r["kept"] or r["doc_id"] == r["keep_id"]
+    # Exactly one row of each group stays, also where the kept id is repeated.
+    assert sorted(r["text_sha256"] for r in found if r["kept"]) == sorted(groups)
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_stored_snapshot_serves_later_batches(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i % 40}") for i in range(100)], "doc_id long, text string")
+    groups = lambda df: exact_dedup.digest_groups(exact_dedup.digests(df).withColumn("nth", F.col("doc_id")))
+    exact_dedup.write_snapshot(groups(docs.where("doc_id < 30")), str(tmp_path / "s"), keys_per_filter=10, least_buckets=2)
+    monkeypatch.setattr(fuse_filter, "build", None)  # a filter that had to be built again would fail
+    for low, high in ((30, 60), (60, 100)):
+        snapshot = exact_dedup.open_snapshot(spark, str(tmp_path / "s"))
+        assert snapshot.buckets == 3
+        found = exact_dedup.find_copies(docs, groups(docs.where(f"doc_id >= {low} AND doc_id < {high}")), snapshot)
+        want = {i % 40 for i in range(low, high)} & set(range(30))
+        assert {r["old"]["doc_id"] for r in found.collect()} == want
+
+
 def test_different_texts_with_one_digest_stay_apart(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c  d"), (4, "c d")], "doc_id long, text string")
     raw = {r["doc_id"]: r["raw"] for r in exact_dedup.digests(docs).collect()}
