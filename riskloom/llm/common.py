@@ -57,6 +57,17 @@ def with_computed(df: DataFrame, inputs: Sequence[str], added: str, prepare: Cal
     return df.mapInArrow(run, StructType([*df.schema.fields, *new.fields]))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """``rows``, ``total`` in number, each with the row of ``groups`` that has its ``keys``.
+
+    ``n`` is the size of a group. The largest groups, each with more than a thousandth of all rows, are
+    broadcast, so that no task gathers the rows of one group.
+    """
+    large = F.broadcast(groups.where(F.col("n") > total / 1000))
+    rest = rows.join(large.select(*keys), keys, "left_anti").join(groups, keys)
+    return rows.join(large, keys).unionByName(rest)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with NULL read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import stored
+from riskloom.llm.common import join_groups, stored
 
 
 def local_components(n: int, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -47,8 +47,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, now = None, mark(pairs)
     while now != before:
         both = pairs.union(pairs.select("v", "u"))
-        lowest = both.groupBy("u").agg(F.min("v").alias("low")).withColumn("low", F.least("low", "u"))
-        larger = (both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("low"), F.count(F.lit(1)).alias("n")).withColumn("low", F.least("low", "u"))
+        # The centre of a large component has links to a good part of all nodes.
+        larger = (join_groups(both.where("v > u"), lowest, ["u"], now[0]).select(F.col("v").alias("u"), F.col("low").alias("v"))
                   .distinct())
         lowest = larger.groupBy("u").agg(F.min("v").alias("low"))
         smaller = larger.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))

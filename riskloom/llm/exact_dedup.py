@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.sizing import broadcast_if_small
 from riskloom.llm import fuse_filter
-from riskloom.llm.common import BLANK, row_key, stored, whole_text
+from riskloom.llm.common import BLANK, join_groups, row_key, stored, whole_text
 from riskloom.session import run_dir
 
 GROUP_SCHEMA = "digest binary, doc_id long, raw long, nth long, n long"
@@ -113,18 +113,6 @@ def equal_texts(docs: DataFrame, matches: DataFrame) -> DataFrame:
     return both.groupBy("digest").agg((F.min("text") == F.max("text")).alias("same")).where("same").select("digest")
 
 
-def with_groups(marked: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each row of ``marked`` with its row of ``groups``, by ``digest`` and ``incoming``.
-
-    The largest groups, each with more than a thousandth of all rows, are broadcast, so that no task
-    gathers the copies of one text.
-    """
-    keys = ["digest", "incoming"]
-    large = F.broadcast(groups.where(F.col("n") > marked.count() / 1000))
-    rest = marked.join(large.select(*keys), keys, "left_anti").join(groups, keys)
-    return marked.join(large, keys).unionByName(rest)
-
-
 def find_copies(docs: DataFrame, batch: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The digests of ``batch`` that ``snapshot`` holds too: ``digest``, ``old`` and ``new``, the two groups.
 
@@ -162,6 +150,6 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
               .join(joint, "digest", "left")
               .select("digest", "incoming", "n", F.when(F.isnull("joint_n"), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
                       F.coalesce("first.nth", "nth").alias("keep_nth"), F.coalesce("joint_n", "n").alias("group_size")))
-    return with_groups(marked, stored(groups, "exact-groups")).select(
+    return join_groups(marked, stored(groups, "exact-groups"), ["digest", "incoming"], marked.count()).select(
         "doc_id", "keep_id", "group_size", (F.col("nth") == F.col("keep_nth")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"), "row_key")

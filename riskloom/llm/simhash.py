@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import row_key, stored, with_computed
+from riskloom.llm.common import join_groups, row_key, stored, with_computed
 from riskloom.llm.components import connected_components, local_components
 
 SEED = 42
@@ -175,13 +175,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     """
     marked = stored(fingerprints(docs, shingle_words), "simhash-fingerprints")
     first = F.min(F.struct(F.isnull("doc_id").alias("without"), "doc_id", "row_key")).alias("first")
-    distinct = stored(marked.groupBy("fp").agg(first), "simhash-distinct")
+    distinct = stored(marked.groupBy("fp").agg(first, F.count(F.lit(1)).alias("rows")), "simhash-distinct")
     roots = connected_components(linked_fingerprints(distinct, max_bits))
-    placed = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "root", F.coalesce("root", "fp"))
-    smallest = placed.groupBy("root").agg(F.min("first").alias("smallest"))
-    groups = placed.join(smallest, "root").select(
-        "fp", F.col("smallest.doc_id").alias("component_id"), F.col("smallest.row_key").alias("first_key"))
-    return marked.join(groups, "fp").select(
+    placed = stored(distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "root", F.coalesce("root", "fp")), "simhash-placed")
+    smallest = placed.groupBy("root").agg(F.min("first").alias("smallest"), F.count(F.lit(1)).alias("n"))
+    groups = join_groups(placed, smallest, ["root"], placed.count()).select(
+        "fp", F.col("rows").alias("n"), F.col("smallest.doc_id").alias("component_id"), F.col("smallest.row_key").alias("first_key"))
+    return join_groups(marked, stored(groups, "simhash-groups"), ["fp"], marked.count()).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "row_key",
         (F.col("row_key") == F.col("first_key")).alias("first"))
