@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.common import row_key, stored, whole_text, word_count
 
-# Key ranges per source; each is sorted in a task of its own.
+# Ranges of keys a source has for each factor e; each is sorted in a task of its own. On this
+# scale a draw divided by any quality spreads alike: no range gets over 0.04% of a source.
 RANGES = 1024
 
 
@@ -70,7 +71,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     draw = (F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     quality = text_quality(F.col("n_chars"), F.col("size"))
     sized = stored(sized.withColumn("key", -F.log(draw) / quality)
-                   .withColumn("range", F.floor(RANGES * (1 - F.exp(-F.col("key")))).cast("int"))
+                   .withColumn("range", F.floor(RANGES * F.log("key")).cast("int"))
                    .drop("n_chars"), "mixing-sizes")
 
     ranges = sized.groupBy("source_key", "range").agg(F.sum("size").alias("range_size"))

@@ -31,9 +31,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# The same over several lines, which may be indented.
+_BASE64_LINES = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{16,}+[\x20\t]*+\r?\n[\x20\t]*+(?=[A-Za-z0-9+/_-]))++[A-Za-z0-9+/_-]++={0,2}")
 # How gzip and zlib streams begin, as bytes and as characters.
 _PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
-_PACKED_TEXT = re.compile("\x1f\x8b|x[\x01\x9c\xda]")
+# In text, x^ stands alone too; a packed stream goes on with bytes beyond ASCII.
+_PACKED_TEXT = re.compile("\x1f\x8b|x[\x01\x9c\xda]|x\\^(?=[\x00-\xff]{16})(?=[\x00-\x7f]{0,15}[\x80-\xff])")
 # JSON writes some bytes of a packed stream this way, beside Unicode escapes.
 _SHORT = re.compile(r"""\\["\\/bfnrt]""")
 _SHORT_MEANS = dict(zip('"\\/bfnrt', '"\\/\b\f\n\r\t', strict=True))
@@ -163,8 +166,9 @@ def _base64(layer: Layer) -> Iterator[Layer]:
     What stands before the encoded text, such as the path of a URL, can belong to
     the run. One of the four readings is in step with the encoded text all the same.
     """
-    for m in _BASE64.finditer(layer.text):
-        whole = m[0].rstrip("=").translate({45: "+", 95: "/"})
+    for m in chain(_BASE64.finditer(layer.text), _BASE64_LINES.finditer(layer.text) if "\n" in layer.text else ()):
+        whole = "".join(m[0].split()).rstrip("=").translate({45: "+", 95: "/"})
+        place = m.start() + np.flatnonzero(np.frombuffer(m[0].encode(), dtype=np.uint8) > 32)
         for skipped in range(4):
             run = whole[skipped:]
             if len(run) % 4 == 1:  # a single character is less than a byte
@@ -172,8 +176,7 @@ def _base64(layer: Layer) -> Iterator[Layer]:
             text, widths = _as_text(base64.b64decode(run + "=" * (-len(run) % 4)))
             stops = np.cumsum(widths)  # three bytes take four characters
             first, last = (stops - widths) * 4 // 3, np.minimum(-(-stops * 4 // 3), len(run)) - 1
-            begin = m.start() + skipped
-            yield Layer(text, layer.start[begin + first], layer.end[begin + last])
+            yield Layer(text, layer.start[place[skipped + first]], layer.end[place[skipped + last]])
 
 
 def _opened(layer: Layer) -> Iterator[Layer]:

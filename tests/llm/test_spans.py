@@ -153,6 +153,25 @@ def test_packed_secret_is_found_under_any_layer(wrap):
     assert found and all(n == 0 and 3 <= a < b <= 3 + len(hidden) for a, n, b in found)
 
 
+OUTER = {"none": lambda s: s, "percent": lambda s: quote(s, safe=""), "unicode": lambda s: "".join(f"\\u{ord(c):04x}" for c in s),
+         "base64": lambda s: base64.b64encode(s.encode()).decode(), "gzip": lambda s: base64.b64encode(gzip.compress(s.encode())).decode()}
+
+
+@pytest.mark.parametrize("outer", OUTER)
+def test_all_levels_and_broken_lines_under_any_layer(outer):
+    secret = b"x" * 50 + b" password=hunter22hunter22 " + b"y" * 50
+    inner = [quote(zlib.compress(secret, level), safe="") for level in range(10)]
+    inner += ["".join(f"\\u{b:04x}" for b in zlib.compress(secret, level)) for level in range(10)]
+    lines = base64.encodebytes(secret * 3).decode()
+    inner += [lines, lines.replace("\n", "\r\n    "), base64.encodebytes(zlib.compress(secret + random.Random(0).randbytes(200), 3)).decode()]
+    for hidden in map(OUTER[outer], inner):
+        _, found = secrets.scan_text(f"ab {hidden} end")
+        assert any(n == 0 for _, n, _ in found), hidden[:80]
+        assert all(3 <= a < b <= 3 + len(hidden) for a, _, b in found)
+    # Each copy of the secret, also one across a break, maps to a place of its own.
+    assert outer != "none" or len(secrets.scan_text(lines)[1]) == 3
+
+
 def test_large_packed_stream_is_read_to_its_end():
     draw = random.Random(0)
     noise = "é".encode() * (36 << 20)
