@@ -26,8 +26,7 @@ def bucketed_rank(df: DataFrame, group_cols: Sequence[str], bucket: Column,
     group_cols = list(group_cols)
     with_bucket = df.withColumn("_bucket", bucket)
     sizes = with_bucket.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # The size table has one row per (group, bucket): small and bounded by
-    # the number of buckets times the number of groups.
+    # One row per (group, bucket). The join below finds both sides placed by these keys already.
     offsets = sizes.withColumn(
         "_offset",
         F.sum("_n").over(Window.partitionBy(*group_cols).orderBy("_bucket")
@@ -35,6 +34,6 @@ def bucketed_rank(df: DataFrame, group_cols: Sequence[str], bucket: Column,
     ).select(*group_cols, "_bucket", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
     ranked = with_bucket.withColumn("_pos", F.row_number().over(within))
-    return (ranked.join(F.broadcast(offsets), [*group_cols, "_bucket"])
+    return (ranked.join(offsets, [*group_cols, "_bucket"])
             .withColumn(rank_col, (F.col("_offset") + F.col("_pos")).cast("long"))
             .drop("_bucket", "_offset", "_pos"))
