@@ -4,8 +4,8 @@ A random walk reads each text: at every step it either moves on or reads the sam
 character once more, as a shared random table says for that step and
 character. After an insertion or deletion two walks soon fall into step again,
 so texts at a small edit distance give walks that agree at most steps. The
-fingerprint keeps a sample of those steps, four bits each. Groups of samples
-(bands) pick the pairs worth comparing; the share of equal samples verifies them.
+fingerprint keeps a sample of those steps, four bits each. Texts that agree in
+a whole group of samples (a band) are worth comparing; the share of equal samples verifies them.
 """
 
 from __future__ import annotations
@@ -18,9 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.common import whole_text
+from riskloom.llm.common import stored, whole_text, with_computed
 
-SAMPLES, BAND, GRAM = 128, 4, 4
+SAMPLES, BAND, GRAM = 128, 8, 4
+# Characters that one task compares, and texts with a common band in one part.
+RANGE_CHARS, MOST_SHARED = 1 << 28, 10_000
 _PERIOD = 1 << 14
 _random = np.random.Generator(np.random.PCG64(2024))
 # Whether the walk moves on, by step and character; never past the end of a text (0).
@@ -93,15 +95,48 @@ def as_text(prints: np.ndarray) -> list[str]:
     return [row.tobytes().decode() for row in digits]
 
 
-def share_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether two fingerprints agree in all samples of some band."""
-    return (a == b).reshape(len(a), -1, BAND).all(axis=2).any(axis=1)
+def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """From 0 (as alike as chance makes them) to 1 (equal)."""
+    return np.clip(((a == b).mean(axis=1) - 1 / 16) / (15 / 16), 0, 1)
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """From 0 (as alike as chance makes them) to 1 (equal); 0 for pairs that share no band."""
-    equal = (a == b).mean(axis=1)
-    return np.where(share_band(a, b), np.clip((equal - 1 / 16) / (15 / 16), 0, 1), 0.0)
+def _banded(prints: DataFrame) -> DataFrame:
+    """A row for each band of each fingerprint, with its place and samples."""
+    bands = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES // BAND - 1)),
+                        lambda b: F.struct(b.alias("band"), F.substring("fingerprint", b * BAND + 1, F.lit(BAND)).alias("samples")))
+    return prints.withColumn("_b", F.explode(bands)).select("_b.*", *prints.columns)
+
+
+def alike_texts(docs: DataFrame, is_query: Column, least: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Texts a small edit away from those of the queries, a condition on ``doc_id``.
+
+    Returns two tables. The first has ``doc_id`` and ``fingerprint`` of every row; rows
+    with the same fingerprint form a class. The second has the pairs of different classes with a
+    ``likeness`` of ``least`` or more, as ``query`` and ``other``, both fingerprints. Pairs are compared if they share a band, which
+    nearly all pairs above 0.8 do. NULL texts count as empty. Other columns are ignored.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    members = stored(with_computed(texts, ["text"], "fingerprint string", lambda: lambda batch: [as_text(fingerprints(batch))]).drop("text"),
+                     "edit-fingerprints")
+    bands = stored(_banded(members.select("fingerprint").distinct()), "edit-bands")
+    # A band that a good part of all texts share is cut into parts, each of which meets every query.
+    common = (bands.groupBy("band", "samples").count().where(F.col("count") > bands.count() / (1000 * SAMPLES // BAND))
+              .select("band", "samples", F.ceil(F.col("count") / MOST_SHARED).cast("int").alias("parts")))
+    common = F.broadcast(stored(common, "edit-common"))  # at most a thousand for each band
+    parts = F.coalesce("parts", F.lit(1))
+    others = bands.join(common, ["band", "samples"], "left").select(
+        "band", "samples", F.pmod(F.xxhash64("fingerprint"), parts).alias("part"), F.col("fingerprint").alias("other"))
+    queries = _banded(members.where(is_query).select("fingerprint").distinct()).join(common, ["band", "samples"], "left").select(
+        "band", "samples", F.explode(F.sequence(F.lit(0).cast("long"), parts - F.lit(1).cast("long"))).alias("part"), F.col("fingerprint").alias("query"))
+    pairs = queries.join(others, ["band", "samples", "part"]).where("query != other")
+
+    def verify(band: list[int], query: list[str], other: list[str]) -> list[list[float | None]]:
+        a, b = (np.frombuffer("".join(side).encode(), dtype=np.uint8).reshape(-1, SAMPLES) for side in (query, other))
+        first = (a == b).reshape(len(a), -1, BAND).all(axis=2).argmax(axis=1)  # a pair counts in its first common band
+        return [np.where(first == np.array(band), likeness(a, b), -1.0).tolist()]
+
+    found = with_computed(pairs.select("band", "query", "other"), ["band", "query", "other"], "likeness double", lambda: verify)
+    return members, found.where(F.col("likeness") >= least).drop("band")
 
 
 def edited(text: str, following: str) -> str:
@@ -120,8 +155,11 @@ def _in_order(docs: DataFrame, ranges: int) -> DataFrame:
     rough = docs.agg(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0] or []
 
     def place(limits: list[int]) -> Column:
-        known = F.array(*[F.lit(b).cast("long") for b in limits]).cast("array<bigint>")
-        return F.size(F.filter(known, lambda b: b <= F.col("doc_id")))
+        """How many ``limits`` the id has reached, looked up among every so many and then in between."""
+        wide = max(1, int(len(limits) ** 0.5))
+        reached = lambda known: F.size(F.filter(known, lambda b: b <= F.col("doc_id")))
+        whole = F.greatest(reached(F.lit(limits[::wide]).cast("array<bigint>")) - 1, F.lit(0)) * wide
+        return whole + reached(F.slice(F.lit(limits).cast("array<bigint>"), whole + 1, F.lit(wide)))
 
     # Approximate limits may be rounded; the first id found in each range is exact.
     firsts = sorted(r[0] for r in docs.dropna(subset="doc_id").groupBy(place(rough)).agg(F.min("doc_id").alias("first"))
@@ -148,7 +186,8 @@ def compare_with_edits(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     without ``doc_id`` is its own next document. Other columns are ignored.
     """
     if ranges is None:
-        ranges = min(1024, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        chars = docs.agg(F.sum(F.char_length("text"))).first()[0] or 0
+        ranges = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), chars // RANGE_CHARS)
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         """All rows but the last, which is only there to be the next one."""

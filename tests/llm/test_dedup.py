@@ -12,7 +12,7 @@ import xxhash
 
 from pyspark.sql import functions as F
 
-from riskloom.llm import exact_dedup, fuse_filter, simhash
+from riskloom.llm import edit_fingerprint, exact_dedup, fuse_filter, simhash
 from riskloom.llm.components import connected_components, local_components
 from riskloom.llm.edit_fingerprint import compare_with_edits, edited, fingerprints, likeness
 
@@ -148,6 +148,30 @@ def test_fingerprints_follow_edits():
     assert (prints == fingerprints([text, inserted, other, text, "", "\0a\0b" * 50, "\U0001F600"], at_once=100)).all()
 
 
+def test_bands_find_edited_texts(spark, monkeypatch):
+    """Edited copies made for the test, among them a large group that shares its bands."""
+    monkeypatch.setattr(edit_fingerprint, "MOST_SHARED", 20)
+    draw = random.Random(5)
+    texts = []
+    for size in [120] + [3] * 60 + [1] * 100:
+        text = " ".join(draw.choice(WORDS) + str(draw.randrange(99)) for _ in range(300))
+        for _ in range(size):
+            cut = draw.randrange(len(text))
+            texts.append(text[:cut] + draw.choice(["", "new words", "x"]) + text[cut + draw.randrange(30):])
+    texts += ["", None, texts[0]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("fingerprint", F.lit(1))
+    members, pairs = edit_fingerprint.alike_texts(docs, F.col("doc_id") % 10 == 0)
+    prints = fingerprints([t or "" for t in texts])
+    names = edit_fingerprint.as_text(prints)
+    assert dict(map(tuple, members.collect())) == dict(enumerate(names))
+    expected = {(names[i], names[j]) for i in range(0, len(texts), 10) for j in np.flatnonzero(likeness(np.repeat(prints[i:i + 1], len(texts), axis=0), prints) >= 0.8)
+                if names[i] != names[j]}
+    found = pairs.select("query", "other").collect()
+    assert len(found) == len(set(found)) and set(map(tuple, found)) <= expected
+    assert len(found) >= 0.9 * len(expected) > 250
+    assert [t.count() for t in edit_fingerprint.alike_texts(docs.limit(0), F.lit(True))] == [0, 0]
+
+
 @pytest.mark.parametrize("ranges", [1, 7])
 def test_compare_with_edits(spark, ranges):
     draw = random.Random(4)
