@@ -273,3 +273,13 @@ SELECT CAST(least(floor(score * 10), 9) AS INTEGER) AS band, count(*) AS rows,
        count(*) FILTER (WHERE label = 1) AS frauds, avg(score) AS mean_score,
        CAST(count(*) FILTER (WHERE label = 1) AS DOUBLE) / count(*) AS fraud_share
 FROM scored GROUP BY ALL"""
+
+LIVE_MODEL_PERFORMANCE_SQL = f"""WITH {FIRST_WINS_CTE}, {EFFECTIVE_LABELS_CTE},
+counts AS (
+    SELECT model_version, CAST(predicted_at AS DATE) AS prediction_date, count(*) AS predictions, count(is_fraud) AS labelled,
+           count(*) FILTER (WHERE fraud_probability > 0.5 AND is_fraud = 1) AS caught,
+           count(*) FILTER (WHERE fraud_probability > 0.5 AND is_fraud = 0) AS false_alarms,
+           count(*) FILTER (WHERE fraud_probability <= 0.5 AND is_fraud = 1) AS missed
+    FROM first_wins LEFT JOIN effective USING (transaction_id) GROUP BY ALL)
+SELECT *, coalesce(caught / nullif(caught + false_alarms, 0), 0) AS precision, coalesce(caught / nullif(caught + missed, 0), 0) AS recall
+FROM counts"""

@@ -70,6 +70,12 @@ PREDICTION_SCHEMA = T.StructType([
     T.StructField("status_code", T.IntegerType()),
 ])
 
+LABEL_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("is_fraud", T.IntegerType()),
+    T.StructField("labeled_at", T.TimestampType()),
+])
+
 # The eight raw velocity features, in the model's vector order.
 FEATURE_NAMES = [
     "tx_count_30d",

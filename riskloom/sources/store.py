@@ -129,7 +129,8 @@ class MartStore:
         "fraud_features": "user_id", "user_risk_profiles": "user_id", "feature_snapshot": "cache_key",
         "hourly_metrics": "hour_bucket", "hourly_refreshes": "id", "hourly_partials": ("hour_bucket", "user_id", "merchant_id"),
         "prediction_rate": ("window_start", "risk_tier", "feature_source"), "dlq_alerts": "window_start",
-        "prediction_log": "transaction_id",
+        "prediction_log": "transaction_id", "first_predictions": "transaction_id", "latest_labels": "transaction_id",
+        "model_performance": ("prediction_date", "model_version"),
     }
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
