@@ -12,6 +12,15 @@ _NAN = r"([:\[,]\s*+)NaN(?=\s*+[,}\]])"
 _TEXT_NUMBER = r'("(?:%s)"\s*+:\s*+)"\s*+[+-]?(?:NaN|INF|Infinity)\s*+"'
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, for use as a column of its own in a ``select``.
+
+    The optimizer would copy an expression into every later filter and column that uses it. It does
+    not do so across a generator, so a costly value, like a parsed text, is computed once a row.
+    """
+    return F.explode(F.array(value))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON object; a bare NaN counts as a number.
 
@@ -20,7 +29,7 @@ def is_json_object(text: Column) -> Column:
     """
     listed = F.concat(F.lit("["), F.regexp_replace(text, _NAN, "$1 0"), F.lit("]"))
     objects = F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    one = (F.size(objects) == 1) & F.get(objects, F.lit(0)).isNotNull() & F.ltrim(text).startswith("{")
+    one = (F.transform(objects, lambda found: found.isNotNull()) == F.array(F.lit(True))) & F.ltrim(text).startswith("{")
     return F.coalesce(one, F.lit(False))
 
 
@@ -46,10 +55,10 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
                         T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields if isinstance(f.dataType, T.NumericType)]))
     doubtful = text.rlike(_TEXT_NUMBER % numbers)
 
-    def typed(field: T.StructField) -> Column:
-        member = parsed[field.name]
+    def typed(read: Column, field: T.StructField) -> Column:
+        member = read["parsed"][field.name]
         if isinstance(field.dataType, T.NumericType):
-            member = F.when(~doubtful, member).when(F.schema_of_variant(kinds[field.name]) != "STRING", member)
+            member = F.when(~read["doubtful"], member).when(F.schema_of_variant(read["kinds"][field.name]) != "STRING", member)
         elif isinstance(field.dataType, T.StringType):
             member = _only_text(member)
         elif isinstance(field.dataType, T.MapType):
@@ -57,4 +66,8 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
             member = F.map_filter(texts, lambda _, value: value.isNotNull())
         return member.alias(field.name)
 
-    return F.struct(*map(typed, schema.fields)) if raw != schema else parsed
+    if raw == schema:
+        return parsed
+    # As the element of an array the text is parsed once, not once for each field.
+    read = F.struct(parsed.alias("parsed"), doubtful.alias("doubtful"), F.when(doubtful, kinds).alias("kinds"))
+    return F.get(F.transform(F.array(read), lambda r: F.struct(*[typed(r, f) for f in schema.fields])), F.lit(0))

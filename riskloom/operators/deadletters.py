@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.jsontext import is_json_object, parse_object
+from riskloom.functions.jsontext import computed_once, is_json_object, parse_object
 from riskloom.functions.rules import ACCEPTED_DEVICE_TYPES, failed_rules
 from riskloom.sources.schemas import TRANSACTION_SCHEMA_V2
 
@@ -27,14 +27,11 @@ def replay_dead_letters(dead_letters: DataFrame, rules=None) -> DataFrame:
     type; they are ready for the bronze append. Unparseable values fail with
     the single reason 'unparseable'.
     """
-    parsed = dead_letters.select(
-        "partition", "offset", "timestamp",
-        is_json_object(F.col("value")).alias("parsed"),
-        parse_object(F.col("value"), TRANSACTION_SCHEMA_V2).alias("_tx"),
-    )
+    read = F.struct(is_json_object(F.col("value")).alias("parsed"), parse_object(F.col("value"), TRANSACTION_SCHEMA_V2).alias("tx"))
+    parsed = dead_letters.select("partition", "offset", "timestamp", computed_once(read).alias("_read")).select("*", "_read.parsed")
     fields = [f.name for f in TRANSACTION_SCHEMA_V2.fields]
     rows = parsed.select("partition", "offset", "timestamp", "parsed",
-                         *[F.when(F.col("parsed"), F.col(f"_tx.{c}")).alias(c) for c in fields])
+                         *[F.when(F.col("parsed"), F.col(f"_read.tx.{c}")).alias(c) for c in fields])
     fixed = repair(rows)
     reasons = F.when(F.col("parsed"), failed_rules(rules)).otherwise(F.array(F.lit("unparseable")))
     return (fixed.withColumn("failed_rules", reasons)
