@@ -80,7 +80,7 @@ def _confirmed_rows(spark: SparkSession, root: str, as_of=AS_OF, known_by=None)
     staged = stage_transactions(landed)
     features = fraud_features(enrich_transactions(staged, common.merchants(spark, root)), as_of)
     vectors = _kept(feat.feature_vectors(features), "vectors")
-    outcomes = user_outcomes(staged, effective_fraud_labels(labels))
+    outcomes = _kept(user_outcomes(staged, effective_fraud_labels(labels)), "outcomes")
     return training.training_set(vectors, outcomes.withColumnRenamed("is_fraud", "label"))
 
 

@@ -18,6 +18,8 @@ DEVICE_WEIGHT, INTL_WEIGHT, HIGH_AMOUNT_WEIGHT = 0.3, 0.4, 0.3
 LABEL_SCALE = 0.4
 # The high bits of the split hash that pick a rank range (2^12 ranges).
 SPLIT_RANGE_SHIFT = 20
+# Rows of a fitting task. Each task sums up every tree by itself, so that more tasks than needed only add sums.
+FIT_TASK_ROWS = 100_000
 
 
 @dataclass
@@ -85,20 +87,22 @@ def class_weights(split: DataFrame, key: str = "user_id") -> DataFrame:
 
 
 def fit_forest(train: DataFrame, params: ForestParams | None = None) -> PipelineModel:
-    """Fit the weighted random forest on ``features`` (array) and ``label``.
+    """Fit the weighted random forest on ``features`` (array) and ``label``; best on persisted rows, read twice.
 
     The label column is declared binary through ML attribute metadata, so the
     model always yields a two-class probability, also when a sample happens
     to hold a single class (its AUC is then undefined and it is not promoted).
     """
     params = params or ForestParams()
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // FIT_TASK_ROWS))
     binary = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label_d"}}
-    data = (train.withColumn("features_vec", array_to_vector("features"))
+    data = (train.coalesce(tasks).withColumn("features_vec", array_to_vector("features"))
             .withColumn("label_d", F.col("label").cast("double").alias("label_d", metadata=binary)))
     forest = RandomForestClassifier(
         featuresCol="features_vec", labelCol="label_d", weightCol="weight",
         numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed,
-        featureSubsetStrategy=params.feature_subset, maxBins=params.max_bins)
+        featureSubsetStrategy=params.feature_subset, maxBins=params.max_bins,
+        cacheNodeIds=True)  # a row's place in each tree is kept from level to level
     return Pipeline(stages=[forest]).fit(data)
 
 

@@ -14,7 +14,9 @@ from riskloom.ml.scoring import payment_users, score_transactions
 from riskloom.ml.training import (
     ForestParams, class1_probability, class_weights, fit_forest, stratified_split,
 )
+from riskloom.session import run_dir
 from riskloom.sources.store import StoredTable
+from riskloom.sources.tables import write_once
 
 MIN_AUC = 0.90
 
@@ -72,6 +74,7 @@ def train_and_evaluate(rows: DataFrame, registry: ModelRegistry, version: str =
     model = fit_forest(train, params)
     scored = class1_probability(model, test_rows).select(
         F.col("probability_1").alias("score"), "label")
+    scored = write_once(scored, run_dir(rows.sparkSession, "evaluations"))  # the report reads the scores twice
     report = metrics.evaluation_report(scored, min_auc or 0.0).first()
     promote = min_auc is None or bool(report["promote"])
     sizes = split.groupBy("is_test").count().collect()
@@ -111,7 +114,9 @@ def backtest(rows: DataFrame, params: ForestParams | None = None) -> tuple[DataF
     if train.isEmpty():
         raise ValueError("no payments to train on before the cut")
     weights = class_weights(train.withColumn("is_test", F.lit(False)), "transaction_id").drop("label")
-    model = fit_forest(train.join(weights, "transaction_id"), params)
+    weighted = train.join(weights, "transaction_id").persist()
+    model = fit_forest(weighted, params)
+    weighted.unpersist()
     scored = class1_probability(model, rows).withColumnRenamed("probability_1", "fraud_probability")
     report = metrics.evaluation_report(scored.where("split = 'test'"), score="fraud_probability", label="is_fraud")
     return scored, report.first()

@@ -156,3 +156,21 @@ def test_empty_training_set_fails(spark, small_root):
     vectors = jobs.feature_vectors(spark, small_root).limit(0)
     with pytest.raises(ValueError):
         training.training_set(vectors, training.heuristic_labels(vectors))
+
+
+def test_forest_is_fitted_in_no_more_tasks_than_its_rows_need(spark):
+    half = F.col("id") % 2
+    rows = spark.range(0, 400, 1, 97).select(F.array(*[half.cast("double")] * 8).alias("features"), half.cast("int").alias("label"),
+                                            F.lit(1.0).alias("weight")).persist()
+    rows.count()
+    context = spark.sparkContext
+    context.setJobGroup("fit", "fit a small forest")
+    try:
+        model = training.fit_forest(rows, training.ForestParams(num_trees=3, max_depth=2))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("fit") for s in tracker.getJobInfo(j).stageIds]
+    fitting = [s.numTasks for s in stages if s and "RandomForest" in s.name]
+    assert fitting and max(fitting) <= context.defaultParallelism
+    assert training.class1_probability(model, rows).where((F.col("probability_1") > 0.5) != (F.col("label") == 1)).isEmpty()
