@@ -94,7 +94,7 @@ def fit_forest(train: DataFrame, params: ForestParams | None = None) -> Pipeline
     to hold a single class (its AUC is then undefined and it is not promoted).
     """
     params = params or ForestParams()
-    tasks = max(train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // FIT_TASK_ROWS))
+    tasks = max(2 * train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // FIT_TASK_ROWS))
     binary = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label_d"}}
     data = (train.coalesce(tasks).withColumn("features_vec", array_to_vector("features"))
             .withColumn("label_d", F.col("label").cast("double").alias("label_d", metadata=binary)))
