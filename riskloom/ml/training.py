@@ -95,8 +95,10 @@ def fit_forest(train: DataFrame, params: ForestParams | None = None) -> Pipeline
     """
     params = params or ForestParams()
     tasks = max(2 * train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // FIT_TASK_ROWS))
+    if train.rdd.getNumPartitions() > tasks:  # else coalesce would still change the partitions' order
+        train = train.coalesce(tasks)
     binary = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label_d"}}
-    data = (train.coalesce(tasks).withColumn("features_vec", array_to_vector("features"))
+    data = (train.withColumn("features_vec", array_to_vector("features"))
             .withColumn("label_d", F.col("label").cast("double").alias("label_d", metadata=binary)))
     forest = RandomForestClassifier(
         featuresCol="features_vec", labelCol="label_d", weightCol="weight",
