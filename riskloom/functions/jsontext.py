@@ -21,13 +21,18 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _nan_as_number(text: Column) -> Column:
+    """``text`` with each bare NaN written as 0. Only texts that have one are searched by the pattern."""
+    return F.when(text.contains("NaN"), F.regexp_replace(text, _NAN, "$1 0")).otherwise(text)
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` holds exactly one JSON object; a bare NaN counts as a number.
 
     NULL, empty, truncated and non-object text, text after the object and
     single quotes give false.
     """
-    listed = F.concat(F.lit("["), F.regexp_replace(text, _NAN, "$1 0"), F.lit("]"))
+    listed = F.concat(F.lit("["), _nan_as_number(text), F.lit("]"))
     objects = F.from_json(listed, "array<map<string,string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     one = (F.transform(objects, lambda found: found.isNotNull()) == F.array(F.lit(True))) & F.ltrim(text).startswith("{")
     return F.coalesce(one, F.lit(False))
@@ -51,9 +56,9 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     numbers = "|".join(f.name for f in schema.fields if isinstance(f.dataType, T.NumericType))
     parsed = F.from_json(text, raw, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
     # Only where such a text may stand is the body read again, to tell it from a number.
-    kinds = F.from_json(F.regexp_replace(text, _NAN, "$1 0"),
+    kinds = F.from_json(_nan_as_number(text),
                         T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields if isinstance(f.dataType, T.NumericType)]))
-    doubtful = text.rlike(_TEXT_NUMBER % numbers)
+    doubtful = (text.contains("NaN") | text.contains("INF") | text.contains("Infinity")) & text.rlike(_TEXT_NUMBER % numbers)
 
     def typed(read: Column, field: T.StructField) -> Column:
         member = read["parsed"][field.name]

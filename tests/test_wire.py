@@ -180,3 +180,11 @@ def test_text_is_not_read_from_numbers_or_objects(spark):
     frame = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
     rows = frame.select(parse_object(F.col("t"), TRANSACTION_SCHEMA_V2).alias("r")).select("r.user_id", "r.metadata").collect()
     assert [tuple(r) for r in rows] == [(None, {"a": "x", "amount": "NaN?"}), (None, None), ("{}", None), ("5", {})]
+
+
+def test_only_texts_with_a_nan_are_searched_by_patterns(spark, capsys):
+    frame = spark.createDataFrame([("{}",)], "t string")
+    frame.select(is_json_object(F.col("t")), parse_object(F.col("t"), TRANSACTION_SCHEMA_V2)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_replace(") == plan.count(", NaN) THEN regexp_replace(") > 0
+    assert plan.count("RLIKE") == plan.count(", Infinity)) AND") > 0
