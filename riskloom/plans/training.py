@@ -65,12 +65,13 @@ def train_and_evaluate(rows: DataFrame, registry: ModelRegistry, version: str =
     Saves the model under ``version`` and promotes it only when the test AUC
     reaches ``min_auc``; None promotes any model. Returns the one-row report and the model.
     """
-    if rows.isEmpty():
+    kept = write_once(rows, run_dir(rows.sparkSession, "training"))  # read by the split, the sizes of its classes and the test
+    if kept.isEmpty():
         raise ValueError("no training rows")
-    split = stratified_split(rows, test, seed).persist()
+    split = stratified_split(kept, test, seed).persist()
     weights = class_weights(split)
     train = rows.join(weights, ["user_id", "label"]).persist()
-    test_rows = rows.join(split.filter(F.col("is_test")).select("user_id"), "user_id")
+    test_rows = kept.join(split.filter(F.col("is_test")).select("user_id"), "user_id")
     model = fit_forest(train, params)
     scored = class1_probability(model, test_rows).select(
         F.col("probability_1").alias("score"), "label")

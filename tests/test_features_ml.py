@@ -174,3 +174,18 @@ def test_forest_is_fitted_in_no_more_tasks_than_its_rows_need(spark):
     fitting = [s.numTasks for s in stages if s and "RandomForest" in s.name]
     assert fitting and max(fitting) <= 2 * context.defaultParallelism
     assert training.class1_probability(model, rows).where((F.col("probability_1") > 0.5) != (F.col("label") == 1)).isEmpty()
+
+
+def test_training_computes_its_rows_twice_at_most(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def label(n):
+        computed.add(1)
+        return n % 2
+
+    half = F.udf(label, "int").asNondeterministic()(F.col("id"))
+    rows = spark.range(0, 200, 1, 2).select(F.col("id").cast("string").alias("user_id"), half.alias("label")).withColumn(
+        "features", F.array(*[F.col("label").cast("double")] * 8))
+    report, _ = train_and_evaluate(rows, ModelRegistry(spark, str(tmp_path)), params=training.ForestParams(num_trees=3, max_depth=2))
+    assert report.select("train_rows", "test_rows").first()[:] == (160, 40)
+    assert computed.value <= 2 * 200
