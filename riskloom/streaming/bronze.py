@@ -9,6 +9,8 @@ every row once, before, during and after. No stored file is changed or removed.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,13 @@ def _recent(spark: SparkSession, paths: StreamPaths, after: int) -> DataFrame:
     return rows.where((F.col("batch_id") > after) | (F.col("batch_id") < 0))
 
 
+def last_replay(spark: SparkSession, paths: StreamPaths) -> int:
+    """The number of the latest batch of recovered dead letters, 0 if there is none. The stream's batches are not read."""
+    if min(_eras(spark, paths.sink("bronze")), default=0) >= 0:
+        return 0
+    return _recent(spark, paths, sys.maxsize).agg(F.min("batch_id")).first()[0] or 0
+
+
 def _within(dates: tuple | None) -> Column:
     return F.lit(True) if dates is None else F.col("event_date").between(*[F.lit(as_date(d)) for d in dates])
 

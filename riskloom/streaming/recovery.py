@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.time import millis_to_utc_date
 from riskloom.operators.deadletters import replay_dead_letters
 from riskloom.sources.messages import empty_metadata
-from riskloom.streaming.bronze import read_bronze
+from riskloom.streaming.bronze import last_replay, read_bronze
 from riskloom.streaming.ingest import BRONZE_COLUMNS, StreamPaths, load_time, write_batch
 
 
@@ -25,9 +25,8 @@ def recover_dead_letters(spark: SparkSession, dead_letters: DataFrame, paths: St
     fields = F.struct(*[c for c in replayed.columns if c != "transaction_id"])
     first = (replayed.where("recovered").groupBy("transaction_id").agg(F.min_by(fields, order).alias("letter"))
              .select("transaction_id", "letter.*"))
-    bronze = read_bronze(spark, paths)
-    batch_id = min(bronze.agg(F.min("batch_id")).first()[0] or 0, 0) - 1
-    rows = (first.join(bronze.select("transaction_id"), "transaction_id", "left_anti")
+    batch_id = last_replay(spark, paths) - 1
+    rows = (first.join(read_bronze(spark, paths).select("transaction_id"), "transaction_id", "left_anti")
             .withColumn("metadata", F.coalesce("metadata", empty_metadata()))
             .withColumn("kafka_ts", F.col("timestamp")).withColumn("loaded_at", load_time())
             .withColumn("event_date", millis_to_utc_date(F.col("event_time"))))

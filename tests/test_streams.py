@@ -17,10 +17,11 @@ from riskloom.operators.staging import enrich_transactions, stage_transactions
 from riskloom.ml.scoring import payment_users
 from riskloom.plans.training import ModelRegistry, score_new_payments
 from riskloom.sources.messages import StreamSource, decode_messages
-from riskloom.sources.schemas import MESSAGE_SCHEMA, PREDICTION_SCHEMA
+from riskloom.sources.schemas import DEAD_LETTER_SCHEMA, MESSAGE_SCHEMA, PREDICTION_SCHEMA
 from riskloom.sources.store import MartStore
 from riskloom.sources.tables import load_merchant_dimension, read_table
-from riskloom.streaming import dedupe, ingest, metrics, scoring
+from riskloom.streaming import dedupe, ingest, metrics, recovery, scoring
+from riskloom.streaming.bronze import read_bronze
 from riskloom.streaming.enrich import enriched_stream
 from riskloom.streaming.ingest import StreamPaths
 
@@ -218,6 +219,28 @@ def test_recovered_letters_reach_bronze_once(spark, small_root):
     _same(added.select("transaction_id"), replay.join(held, "transaction_id", "left_anti"))
 
 
+def test_a_replay_reads_bronze_once(spark, tmp_path, monkeypatch):
+    """Payments and letters made up for the test: a second replay adds its letter beside that of the first."""
+    body = '{"transaction_id":"%s","user_id":"u","amount":1,"device_type":"web","event_time":1772323200000}'
+    _messages(spark, [((body % name).encode(), 10) for name in "abc"]).write.parquet(str(tmp_path / "raw"))
+    paths, read = StreamPaths(str(tmp_path / "out")), spark.sparkContext.accumulator(0)
+    ingest.start_ingest(spark, StreamSource(path=str(tmp_path / "raw")), paths, available_now=True).awaitTermination()
+
+    def count(_):
+        read.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    monkeypatch.setattr(recovery, "read_bronze", lambda *args: read_bronze(*args).where(counted("transaction_id")))
+    at = dt.datetime.fromtimestamp(20, dt.timezone.utc)
+    for n, name in enumerate(["d", "e", "e"]):
+        letters = spark.createDataFrame([("k", body % name, "t", 0, n, at)], DEAD_LETTER_SCHEMA)
+        recovery.recover_dead_letters(spark, letters, paths)
+    assert read.value == 3 + 4 + 5
+    rows = read_bronze(spark, paths).select("transaction_id", "batch_id").collect()
+    assert sorted(map(tuple, rows)) == [("a", 0), ("b", 0), ("c", 0), ("d", -1), ("e", -2)]
+
+
 def test_scores_are_logged_once_with_the_promoted_model(spark, small_root, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path))
     first = ml.score_payments_batch(spark, small_root, "1", registry=registry).count()
